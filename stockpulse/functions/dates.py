@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.text import trim_cell
@@ -46,7 +46,7 @@ def parse_flexible_date(cell: Column) -> Column:
     triple_date = _ymd(year, F.when(year_first, b).otherwise(a), F.when(year_first, c).otherwise(b))
 
     return (
-        F.when(iso != "", F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+        F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
         .when(head.rlike(named), named_date)
         .when(head.rlike(triple), triple_date)
     )
@@ -55,4 +55,44 @@ def parse_flexible_date(cell: Column) -> Column:
 def _ymd(year: Column, month: Column, day: Column) -> Column:
     ok = (year >= 1) & (year <= 9999) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= 31)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def with_parsed_date(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: ``source`` read by the rules of ``parse_flexible_date``.
+
+    The same rules, evaluated in stages: the cell is cut and split once into
+    intermediate columns, so each regular expression runs once per row and
+    the generated code stays small when many columns are parsed together.
+    """
+    head = "_d_head"
+    parts = "_d_parts"
+    staged = df.withColumn(head, F.regexp_extract(trim_cell(F.col(source)), r"^[^ T]*", 0)).withColumn(
+        parts, F.split(F.col(head), "[/.-]")
+    )
+    p = [F.get(F.col(parts), i) for i in range(3)]
+    three = F.size(parts) == 3
+    digits = [x.rlike("^[0-9]+$") for x in p]
+    staged = staged.select(
+        *df.columns,
+        F.col(head).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}").alias("_d_is_iso"),
+        F.substring(F.col(head), 1, 10).alias("_d_iso"),
+        (three & p[0].rlike("^[0-9]{1,2}$") & p[1].rlike("^[A-Za-z]{3}$") & p[2].rlike("^[0-9]{4}$")).alias("_d_is_named"),
+        (three & digits[0] & digits[1] & digits[2]).alias("_d_is_triple"),
+        F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(p[1])).alias("_d_month"),
+        *[x.try_cast("long").alias(f"_d_{n}") for x, n in zip(p, "abc")],
+    )
+    a, b, c = F.col("_d_a"), F.col("_d_b"), F.col("_d_c")
+    year_first = a > 31
+    year = F.when(year_first, a).otherwise(c)
+    triple = _ymd(
+        F.when(year < 100, year + 2000).otherwise(year),
+        F.when(year_first, b).otherwise(a),
+        F.when(year_first, c).otherwise(b),
+    )
+    value = (
+        F.when(F.col("_d_is_iso"), F.try_to_date(F.col("_d_iso"), "yyyy-MM-dd"))
+        .when(F.col("_d_is_named"), _ymd(c, F.col("_d_month"), a))
+        .when(F.col("_d_is_triple"), triple)
+    )
+    return staged.select(*[x for x in df.columns if x != target], value.alias(target))
