@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockpulse.config import DEFAULT_CONFIG, RiskConfig
 from stockpulse.operators import alerts as al
 from stockpulse.operators import forecast as fc
+from stockpulse.operators import history as hist
 from stockpulse.operators import inventory as inv
 from stockpulse.operators import revenue as rv
 from stockpulse.operators.ledger import clean_sales_ledger, daily_sku_sales, dataset_summary, reference_date
@@ -306,3 +307,24 @@ def priority_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def impact_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, total impact and SKUs of the priority list."""
     return al.impact_overview(priority_alerts_job(spark, data_dir))
+
+
+# -- history ---------------------------------------------------------------------
+
+def _full_history(c: ShopAnalysis) -> tuple[DataFrame, date]:
+    first = c.ledger.agg(F.min("sale_date")).first()[0] or c.ref
+    return daily_sku_sales(c.clean(None, c.ref)), first
+
+
+def velocity_alert_history_job(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every past spike and drop of every catalogue SKU under the velocity rule."""
+    c = _ctx(spark, data_dir, cfg)
+    daily, first = _full_history(c)
+    return hist.velocity_alert_history(c.products, daily, first, c.ref, cfg.velocity_z_threshold)
+
+
+def alert_accuracy_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-out recall, dead-stock precision and velocity false positives of past alerts."""
+    c = _ctx(spark, data_dir)
+    daily, _ = _full_history(c)
+    return hist.alert_accuracy(c.tables.alert_log, c.snapshots, daily, c.ref)
