@@ -193,10 +193,12 @@ def velocity_columns(moments: DataFrame) -> DataFrame:
         z.alias("z"),
         spread.alias("_spread"),
         (F.col("actual").cast("decimal(38,0)") * 31 - b).alias("_dev31"),
+        F.col("tail_sum").cast("long").alias("demand30"),
     )
 
 
 def velocity_zscore(moments: DataFrame) -> DataFrame:
+    """expected, actual and z of every SKU in ``moments``."""
     return velocity_columns(moments).select("sku", "expected", "actual", "z")
 
 
@@ -234,13 +236,13 @@ def inventory_position(products: DataFrame, latest: DataFrame, moments: DataFram
     All inputs are keyed by sku, so the joins share one hash partitioning.
     Extra columns ``_dev31``/``_spread`` carry the exact velocity test.
     """
-    velocity = velocity_columns(moments)
-    demand = moments.select("sku", F.col("tail_sum").cast("long").alias("demand30"))
+    # one projection of the moments carries both demand and velocity, so they are computed once
+    stats = velocity_columns(moments)
     base = latest.join(
         products.select("sku", "cost_price", lead_time(F.col("supplier_lead_time_days"), cfg.default_lead_time_days).alias("lead_time_days")),
         "sku",
     )
-    joined = base.join(demand, "sku", "left").join(velocity, "sku", "left").join(idle.select("sku", "idle_days"), "sku", "left")
+    joined = base.join(stats, "sku", "left").join(idle.select("sku", "idle_days"), "sku", "left")
     s = F.coalesce(F.col("demand30"), F.lit(0).cast("long"))
     days = stockout_day(F.col("current_stock"), s)
     return joined.select(

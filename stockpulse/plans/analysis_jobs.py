@@ -94,7 +94,7 @@ def forecast_changepoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_forecast_rows(c: ShopAnalysis, run_ts: datetime) -> DataFrame:
     forecast = fc.forecast_batch(c.moments, ["sku"], c.cfg.horizon_days, c.ref, c.cfg.min_fit_points)
-    return fc.forecast_rows_for_storage(forecast, fc.trend_direction(forecast), run_ts)
+    return fc.forecast_rows_for_storage(forecast, run_ts)
 
 
 def forecast_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,16 +81,16 @@ def run_analysis(spark: SparkSession, data_dir: str, run_ts: datetime | None = N
     store = store or default_store(spark, data_dir)
     key = _version("run", run_ts, c.ref, as_of)
     if not store.is_committed("run_alerts", key):
-        fresh = fresh_alerts(c, run_ts).checkpoint(eager=True)
-        store.publish(
-            {
-                "forecasts": fc.upsert_forecasts(c.tables.stored_forecasts, fresh_forecast_rows(c, run_ts)),
-                "alerts": al.refresh_open_alerts(c.tables.alert_log, fresh),
-                "run_alerts": fresh,
-            },
-            key,
-            note="analysis run",
-        )
+        # this run's alerts are written first; the refreshed table reads that copy
+        fresh_attempt = store.write_attempt(fresh_alerts(c, run_ts), "run_alerts", key)
+        fresh = store.read_attempt("run_alerts", key, fresh_attempt)
+        merged = fc.upsert_forecasts(c.tables.stored_forecasts, fresh_forecast_rows(c, run_ts))
+        entries = [
+            ("forecasts", key, store.write_attempt(merged, "forecasts", key)),
+            ("alerts", key, store.write_attempt(al.refresh_open_alerts(c.tables.alert_log, fresh), "alerts", key)),
+            ("run_alerts", key, fresh_attempt),
+        ]
+        store.commit(entries, note="analysis run")
     return store.read("run_alerts", key).select(*RUN_COLUMNS)
 
 

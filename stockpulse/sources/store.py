@@ -16,7 +16,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,36 +66,44 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
 
-    def committed(self, table: str) -> DataFrame:
-        """The first committed attempt of every key of a table."""
-        first = Window.partitionBy("key").orderBy("committed_at", "attempt")
-        return (
-            self.manifest()
-            .filter(F.col("table") == table)
-            .withColumn("_rn", F.row_number().over(first))
-            .filter("_rn = 1")
-            .drop("_rn")
-        )
+    def _commits(self, table: str) -> dict[str, tuple]:
+        """key -> (attempt, covers) of the first commit of every key of a table.
+
+        The manifest holds one small row per commit, so it is read as rows
+        and resolved here rather than planned as a distributed query.
+        """
+        try:
+            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_manifest")
+        except AnalysisException:
+            return {}
+        rows = manifest.filter(F.col("table") == table).select("key", "attempt", "committed_at", "covers").collect()
+        first: dict[str, tuple] = {}
+        for r in sorted(rows, key=lambda r: (r["committed_at"], r["attempt"])):
+            first.setdefault(r["key"], (r["attempt"], r["covers"]))
+        return first
 
     def committed_keys(self, table: str) -> list[str]:
-        return [r["key"] for r in self.committed(table).select("key").collect()]
+        return sorted(self._commits(table))
+
+    def covered(self, table: str) -> set[int]:
+        """Every id listed as covered by a commit of the table."""
+        return {i for _, covers in self._commits(table).values() for i in (covers or [])}
 
     def is_committed(self, table: str, key: str) -> bool:
-        return not self.committed(table).filter(F.col("key") == key).isEmpty()
+        return key in self._commits(table)
 
     def read(self, table: str, key: str | None = None) -> DataFrame | None:
         """Read the committed data of one key, or of all keys when key is None."""
-        commits = self.committed(table)
-        if key is not None:
-            commits = commits.filter(F.col("key") == key)
-        paths = [self._path(table, r["key"], r["attempt"]) for r in commits.select("key", "attempt").collect()]
+        commits = self._commits(table)
+        keys = [key] if key is not None else sorted(commits)
+        paths = [self._path(table, k, commits[k][0]) for k in keys if k in commits]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
 
-    def latest_key(self, table: str) -> str | None:
-        rows = self.committed(table).orderBy(F.desc("committed_at"), F.desc("key")).limit(1).collect()
-        return rows[0]["key"] if rows else None
+    def read_attempt(self, table: str, key: str, attempt: str) -> DataFrame:
+        """Read an attempt written by this job before it is committed."""
+        return self.spark.read.parquet(self._path(table, key, attempt))
 
     def _path(self, table: str, key: str, attempt: str) -> str:
         return f"{self.root}/{table}/key={key}/attempt={attempt}"
