@@ -69,11 +69,25 @@ def alert_accuracy(alerts: DataFrame, snapshots: DataFrame, daily: DataFrame, re
     Targets are those the application was designed for.
     """
     alert_day = F.to_date("created_at")
+    sold = daily.select("sku", F.col("sale_date").alias("day"), "units")
+
+    def days_after(start: str, first: int, last: int):
+        # expand each row into the days of its window, so windows meet sales by an equi-join
+        return F.explode(F.sequence(F.date_add(start, first), F.date_add(start, last))).alias("day")
+
+    # stock-outs seen in the snapshots, each with the days in which a warning counts
     outs = snapshots.filter(F.col("current_stock") == 0).select("sku", F.col("snapshot_date").alias("out_day")).distinct()
-    warned = alerts.filter(F.col("alert_type") == "INVENTORY_STOCK_OUT").select("sku", alert_day.alias("alert_day"))
-    hits = outs.join(warned, "sku", "left").withColumn(
-        "_hit", F.col("alert_day").between(F.date_sub("out_day", stockout_lead_days), F.col("out_day"))
-    ).groupBy("sku", "out_day").agg(F.max(F.coalesce("_hit", F.lit(False)).cast("int")).alias("hit"))
+    warned = (
+        alerts.filter(F.col("alert_type") == "INVENTORY_STOCK_OUT")
+        .select("sku", alert_day.alias("day"), F.lit(1).alias("_warned"))
+        .distinct()
+    )
+    hits = (
+        outs.select("sku", "out_day", days_after("out_day", -stockout_lead_days, 0))
+        .join(warned, ["sku", "day"], "left")
+        .groupBy("sku", "out_day")
+        .agg(F.max(F.coalesce("_warned", F.lit(0))).alias("hit"))
+    )
     recall = hits.agg(
         F.lit("stockout_recall").alias("metric"), F.sum("hit").alias("numerator"), F.count(F.lit(1)).alias("denominator")
     ).withColumn("target", F.lit(0.90))
@@ -81,12 +95,11 @@ def alert_accuracy(alerts: DataFrame, snapshots: DataFrame, daily: DataFrame, re
     dead = alerts.filter(F.col("alert_type") == "INVENTORY_DEAD_STOCK").select(
         "alert_id", "sku", alert_day.alias("alert_day")
     ).filter(F.date_add("alert_day", dead_days) <= F.lit(ref))
-    sold_after = dead.join(daily.select("sku", "sale_date", "units"), "sku", "left").groupBy("alert_id").agg(
-        F.sum(
-            F.when(
-                F.col("sale_date").between(F.date_add("alert_day", 1), F.date_add("alert_day", dead_days)), F.col("units")
-            )
-        ).alias("_sold")
+    sold_after = (
+        dead.select("alert_id", "sku", days_after("alert_day", 1, dead_days))
+        .join(sold, ["sku", "day"], "left")
+        .groupBy("alert_id")
+        .agg(F.sum("units").alias("_sold"))
     )
     precision = sold_after.agg(
         F.lit("dead_stock_precision").alias("metric"),
@@ -99,15 +112,11 @@ def alert_accuracy(alerts: DataFrame, snapshots: DataFrame, daily: DataFrame, re
         F.get_json_object("details", "$.anomalyType").alias("kind"),
         F.get_json_object("details", "$.expected").cast("double").alias("expected"),
     ).filter(F.col("expected").isNotNull() & (F.date_add("alert_day", follow_days) <= F.lit(ref)))
-    after = velocity.join(daily.select("sku", "sale_date", "units"), "sku", "left").groupBy(
-        "alert_id", "kind", "expected"
-    ).agg(
-        F.sum(
-            F.when(
-                F.col("sale_date").between(F.date_add("alert_day", 1), F.date_add("alert_day", follow_days)),
-                F.col("units"),
-            )
-        ).alias("_units")
+    after = (
+        velocity.select("alert_id", "sku", "kind", "expected", days_after("alert_day", 1, follow_days))
+        .join(sold, ["sku", "day"], "left")
+        .groupBy("alert_id", "kind", "expected")
+        .agg(F.sum("units").alias("_units"))
     )
     mean_after = F.coalesce("_units", F.lit(0)) / follow_days
     false_positive = F.when(F.col("kind") == "SPIKE", mean_after <= F.col("expected")).otherwise(
