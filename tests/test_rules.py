@@ -104,3 +104,21 @@ def test_trend_follows_the_slope(spark):
     labels = {r["key"]: r["trend_direction"] for r in trend_direction(
         forecast_batch(m, ["key"], 30, date(2025, 1, 1)), ["key"]).collect()}
     assert labels == {"up": "INCREASING", "down": "DECREASING"}
+
+
+def test_changepoint_model_follows_a_slope_change(spark):
+    from stockpulse.operators.forecast import forecast_changepoint
+
+    t = np.arange(91.0)
+    week = np.array([0, 1, 2, 0, 1, 4, 5.0])[t.astype(int) % 7]
+    rng = np.random.default_rng(1)
+    bent = np.where(t < 60, 10 + 0.1 * t, 16 + 0.6 * (t - 60)) + week + rng.normal(0, 0.5, 91)
+    rows = [("bent", [float(v) for v in bent]), ("zero", [0.0] * 91)]
+    out = forecast_changepoint(spark.createDataFrame(rows, "sku string, y array<double>")).collect()
+    got = {(r["sku"], r["step"]): r for r in out}
+    tf = np.arange(91, 121)
+    truth = 16 + 0.6 * (tf - 60) + np.array([0, 1, 2, 0, 1, 4, 5.0])[tf % 7]
+    err = np.mean([abs(got[("bent", s)]["yhat"] - truth[s - 1]) for s in range(1, 31)])
+    assert err < 1.0
+    assert all(got[("zero", s)]["yhat"] == 0 and got[("zero", s)]["upper"] == 0 for s in range(1, 31))
+    assert all(0 <= r["lower"] <= r["yhat"] <= r["upper"] for r in out)
