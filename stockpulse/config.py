@@ -9,8 +9,7 @@ from dataclasses import dataclass
 class RiskConfig:
     """Tunable thresholds of the risk rules.
 
-    The defaults are those of the original application: a monthly revenue
-    target checked from day 10, a velocity z threshold of 2.5, a margin-erosion
+    The defaults: a monthly revenue target checked from day 10, a velocity z threshold of 2.5, a margin-erosion
     check from day 25, and shop-size tiers that pick the dead-stock percentile
     and the number of dead-stock alerts shown.
     """

@@ -165,8 +165,8 @@ def revenue_alert(projection: DataFrame, weak: DataFrame, promo: DataFrame, slow
 def monthly_margin(daily: DataFrame, products: DataFrame, ref: date) -> DataFrame:
     """Gross margin of the month to date against the whole previous month.
 
-    Both periods are costed at today's cost price, as in the original rule, so
-    a supplier price rise shows up only through selling prices.  Revenue and
+    Both periods are costed at today's cost price, so a supplier price rise
+    shows up only through selling prices.  Revenue and
     units are summed per (sku, period) first; then each SKU's units are costed
     once.  Zero rows when either period's revenue is not positive.
     """

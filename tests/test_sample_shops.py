@@ -1,4 +1,4 @@
-"""End-to-end rules on the two small shops shipped as samples with the original application."""
+"""End-to-end rules on two small shops built here: three SKUs over two months, and a falling margin."""
 
 from datetime import date, datetime, timedelta
 
