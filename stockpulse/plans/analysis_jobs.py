@@ -18,7 +18,7 @@ from stockpulse.operators import forecast as fc
 from stockpulse.operators import history as hist
 from stockpulse.operators import inventory as inv
 from stockpulse.operators import revenue as rv
-from stockpulse.operators.ledger import clean_sales_ledger, daily_sku_sales, dataset_summary, reference_date
+from stockpulse.operators.ledger import clean_sales_ledger, dataset_summary, reference_date
 from stockpulse.operators.series import mtd_revenue_series, sku_daily_series
 from stockpulse.plans.context import ShopAnalysis, utc_today
 
@@ -106,7 +106,7 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band coverage and absolute error of the baseline over 12 weekly origins."""
     c = _ctx(spark, data_dir)
     start = c.ref - timedelta(days=30 + 7 * 11 + 29)
-    daily = daily_sku_sales(c.clean(start, c.ref))
+    daily = c.daily_between(start, c.ref)
     return fc.forecast_backtest(c.products, daily, c.ref)
 
 
@@ -313,7 +313,7 @@ def impact_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _full_history(c: ShopAnalysis) -> tuple[DataFrame, date]:
     first = c.ledger.agg(F.min("sale_date")).first()[0] or c.ref
-    return daily_sku_sales(c.clean(None, c.ref)), first
+    return c.daily_between(None, c.ref), first
 
 
 def velocity_alert_history_job(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -30,10 +30,17 @@ class ShopAnalysis:
     (the 91-day history and the previous month); with ``materialize=True``
     that aggregate is checkpointed to the shared work folder so later jobs of
     the same run read it instead of the ledger.
+
+    ``daily_table`` - a maintained per-(sku, sale_date) aggregate of clean
+    ledger rows with units and revenue, such as the one the daily-units
+    stream keeps current - replaces the ledger entirely: the analysis date,
+    the rules' window and the last sale per SKU all come from it, so a run
+    never rescans the ledger.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG,
-                 today: date | None = None, as_of: date | None = None, materialize: bool = False):
+                 today: date | None = None, as_of: date | None = None, materialize: bool = False,
+                 daily_table: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
@@ -41,6 +48,7 @@ class ShopAnalysis:
         self.as_of = as_of
         self.materialize = materialize
         self.tables = ShopTables(spark, data_dir)
+        self.daily_table = daily_table
 
     # -- inputs ------------------------------------------------------------
     @cached_property
@@ -49,7 +57,8 @@ class ShopAnalysis:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        rows = self.tables.sales_ledger
+        """Sales rows, or the maintained daily aggregate when one is given (it has sku and sale_date too)."""
+        rows = self.tables.sales_ledger if self.daily_table is None else self.daily_table
         if self.as_of is not None:
             rows = rows.filter(F.col("sale_date") <= F.lit(self.as_of))
         return rows
@@ -70,9 +79,18 @@ class ShopAnalysis:
     def clean(self, start: date | None = None, end: date | None = None) -> DataFrame:
         return clean_sales_ledger(self.ledger, start, end if end is not None else self.ref)
 
+    def daily_between(self, start: date | None, end: date) -> DataFrame:
+        """Units and revenue per (sku, day) over any date range, from either source."""
+        if self.daily_table is not None:
+            rows = self.ledger.filter(F.col("sale_date") <= F.lit(end))
+            return rows if start is None else rows.filter(F.col("sale_date") >= F.lit(start))
+        return daily_sku_sales(self.clean(start, end))
+
     @cached_property
     def daily(self) -> DataFrame:
         """Units and revenue per (sku, day) over the rules' window, from clean rows."""
+        if self.daily_table is not None:
+            return self.ledger.filter(F.col("sale_date").between(F.lit(self.window_start), F.lit(self.ref)))
         agg = daily_sku_sales(self.clean(self.window_start, self.ref))
         if self.materialize:
             shared_work_dir(self.spark)

@@ -115,3 +115,19 @@ def test_margin_alert_gated_by_day(spark, margin_shop):
     row = J.margin_alert_job(spark, margin_shop, RiskConfig(margin_first_day=1)).first()
     assert row["severity"] == "MEDIUM" and row["urgency_days"] == 7
     assert row["estimated_impact"] == pytest.approx(1080.0, abs=0.01)
+
+
+def test_a_maintained_daily_aggregate_gives_the_same_run(spark, data_root):
+    import tempfile
+
+    from stockpulse.operators.ledger import clean_sales_ledger, daily_sku_sales
+    from stockpulse.plans import publish as P
+    from stockpulse.sources.store import TableStore
+    from stockpulse.sources.tables import read_table
+
+    d = f"{data_root}/sf0.01"
+    daily = daily_sku_sales(clean_sales_ledger(read_table(spark, d, "sales_ledger")))
+    run_ts = datetime(2025, 12, 28)
+    from_ledger = P.run_analysis(spark, d, run_ts, store=TableStore(spark, tempfile.mkdtemp()))
+    from_daily = P.run_analysis(spark, d, run_ts, store=TableStore(spark, tempfile.mkdtemp()), daily_table=daily)
+    assert sorted(map(tuple, from_ledger.collect())) == sorted(map(tuple, from_daily.collect()))
