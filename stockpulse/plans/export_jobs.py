@@ -98,26 +98,32 @@ def normalize_export_dates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_supermarket_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One product per product line and price of each supermarket export, costed from cost of goods sold."""
     return ExportBatch(spark, data_dir).products("supermarket")
 
 
 def split_supermarket_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical sales of each supermarket export, one per invoice id."""
     return ExportBatch(spark, data_dir).sales("supermarket")
 
 
 def split_online_retail_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One product per stock code of each online-retail export, from its first kept line."""
     return ExportBatch(spark, data_dir).products("online_retail")
 
 
 def split_online_retail_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical sales of each online-retail export; returns and unpriced lines drop out."""
     return ExportBatch(spark, data_dir).sales("online_retail")
 
 
 def split_sales_only_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A placeholder product per sku of each sales-only export."""
     return ExportBatch(spark, data_dir).products("sales_only")
 
 
 def split_sales_only_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical sales of each sales-only export with default prices, totals and ids."""
     return ExportBatch(spark, data_dir).sales("sales_only")
 
 
