@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def _version(prefix: str, run_ts: datetime, ref: date, as_of: date | None = None
     return f"{prefix}-{run_ts:%Y%m%dT%H%M%S}-ref{ref:%Y%m%d}{tail}"
 
 
+def forecast_window(c: ShopAnalysis) -> tuple[date, date]:
+    """The dates a run's forecasts cover: the day after the analysis date to the horizon."""
+    return c.ref + timedelta(days=1), c.ref + timedelta(days=c.cfg.horizon_days)
+
+
 def upsert_forecasts_job(spark: SparkSession, data_dir: str, run_ts: datetime | None = None,
                          store: TableStore | None = None) -> DataFrame:
     """Merge this run's 30-day forecasts into the stored forecasts and publish the result."""
@@ -46,7 +51,7 @@ def upsert_forecasts_job(spark: SparkSession, data_dir: str, run_ts: datetime |
     store = store or default_store(spark, data_dir)
     key = _version("forecasts", run_ts, c.ref)
     if not store.is_committed("forecasts", key):
-        merged = fc.upsert_forecasts(c.tables.stored_forecasts, fresh_forecast_rows(c, run_ts))
+        merged = fc.upsert_forecasts(c.tables.stored_forecasts, fresh_forecast_rows(c, run_ts), forecast_window(c))
         store.publish({"forecasts": merged}, key)
     return store.read("forecasts", key).select(*fc.FORECAST_COLUMNS)
 
@@ -86,7 +91,7 @@ def run_analysis(spark: SparkSession, data_dir: str, run_ts: datetime | None = N
         # this run's alerts are written first; the refreshed table reads that copy
         fresh_attempt = store.write_attempt(fresh_alerts(c, run_ts), "run_alerts", key)
         fresh = store.read_attempt("run_alerts", key, fresh_attempt)
-        merged = fc.upsert_forecasts(c.tables.stored_forecasts, fresh_forecast_rows(c, run_ts))
+        merged = fc.upsert_forecasts(c.tables.stored_forecasts, fresh_forecast_rows(c, run_ts), forecast_window(c))
         entries = [
             ("forecasts", key, store.write_attempt(merged, "forecasts", key)),
             ("alerts", key, store.write_attempt(al.refresh_open_alerts(c.tables.alert_log, fresh), "alerts", key)),
