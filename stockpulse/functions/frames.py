@@ -18,3 +18,12 @@ def combine_one_row(*frames: DataFrame) -> DataFrame:
     columns = [c for f in frames for c in f.columns]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Otherwise the join stays a shuffled join, where adaptive execution splits
+    skewed partitions.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import with_parsed_date
+from stockpulse.functions.frames import broadcast_if_small
 from stockpulse.functions.numeric import prefix_decimal, prefix_integer
 from stockpulse.functions.ordering import running_count_within
 from stockpulse.functions.text import header_name, slug, trim_cell
@@ -112,7 +113,8 @@ def _all(conditions: list[Column]) -> Column:
 def export_cells(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of a recognised upload with its trimmed cells and parsed date."""
     known = layouts.filter(F.col("format").isNotNull())
-    joined = lines.join(known, "upload_id")
+    # one row per upload: broadcast when counted small, so one very large upload cannot skew the join
+    joined = lines.join(broadcast_if_small(known), "upload_id")
     cells = [
         trim_cell(F.get(F.col("fields"), (F.col(f"pos_{f}") - 1).cast("int"))).alias(f) for f in FIELDS
     ]
