@@ -23,10 +23,6 @@ INTEGER_PREFIX = r"^[+-]?[0-9]+"
 DECIMAL_10_2_LIMIT = 100_000_000
 
 
-def is_plain_numeral(cell: Column) -> Column:
-    """True when the trimmed cell is a plain decimal numeral or blank."""
-    return (cell == "") | cell.rlike(PLAIN_NUMERAL)
-
 
 def strict_decimal(cell: Column) -> Column:
     """Exact decimal value of a plain numeral cell (blank is 0); null if invalid."""
@@ -62,19 +58,11 @@ def prefix_integer(cell: Column) -> Column:
     return F.when(text != "", _to_long(text))
 
 
-def fits_decimal_10_2(value: Column) -> Column:
-    """True when a value rounded half-up to cents fits decimal(10,2)."""
-    return F.abs(F.round(value, 2)) < F.lit(DECIMAL_10_2_LIMIT)
-
 
 def money(value: Column, precision: int = 10) -> Column:
     """Round half-up to cents and cast to decimal(precision, 2)."""
-    return F.round(value, 2).cast(f"decimal({precision},2)")
-
+    return F.round(value, 2).try_cast(f"decimal({precision},2)")
 
-def round_half_up(value: Column, digits: int = 2) -> Column:
-    """Half-up rounding of a double; values within 1e-9 of a half may go either way."""
-    return F.round(value.cast("double"), digits)
 
 
 def _to_decimal(text: Column) -> Column:

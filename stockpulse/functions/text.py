@@ -17,10 +17,6 @@ def trim_cell(cell: Column) -> Column:
     return F.regexp_replace(cell, _EDGE_WS, "")
 
 
-def is_blank(cell: Column) -> Column:
-    """True for a null cell or one holding only white space."""
-    return cell.isNull() | (trim_cell(cell) == "")
-
 
 def header_name(cell: Column) -> Column:
     """Normalise a header cell: trimmed, lower-cased, white-space runs as '_'."""

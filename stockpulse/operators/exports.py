@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.dates import with_parsed_date
 from stockpulse.functions.frames import broadcast_if_small
-from stockpulse.functions.numeric import prefix_decimal, prefix_integer
+from stockpulse.functions.numeric import money, prefix_decimal, prefix_integer
 from stockpulse.functions.ordering import running_count_within
 from stockpulse.functions.text import header_name, slug, trim_cell
 
@@ -130,10 +130,6 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def _money(c: Column) -> Column:
-    return F.round(c, 2).try_cast("decimal(10,2)")
-
-
 def _typed(cells: DataFrame, fmt: str) -> DataFrame:
     return cells.filter(F.col("format") == fmt).select(
         "*",
@@ -190,8 +186,8 @@ def split_supermarket_sales(kept: DataFrame) -> DataFrame:
     channel = F.when(F.lower(F.col("payment")).contains("wallet"), "online").otherwise("offline")
     rows = kept.select(
         "upload_id", "row_no", "transaction_id", "sku",
-        F.col("_qty").try_cast("int").alias("quantity"), _money(F.col("_price")).alias("unit_price"),
-        _money(total).alias("total_amount"), "sale_date", channel.alias("channel"),
+        F.col("_qty").try_cast("int").alias("quantity"), money(F.col("_price")).alias("unit_price"),
+        money(total).alias("total_amount"), "sale_date", channel.alias("channel"),
     )
     return _first_by_row(rows, ["upload_id", "transaction_id"], ["row_no", *SALE_OUT[2:]]).select(*SALE_OUT)
 
@@ -210,7 +206,7 @@ def split_supermarket_products(cells: DataFrame) -> DataFrame:
     return grouped.select(
         "upload_id", "sku", F.col("_last.line").alias("name"), F.col("_last.line").alias("category"),
         F.lit("SUP-1").alias("supplier_id"), cost.try_cast("decimal(10,2)").alias("cost_price"),
-        _money(F.col("_last._price")).alias("selling_price"), F.lit(7).alias("supplier_lead_time_days"),
+        money(F.col("_last._price")).alias("selling_price"), F.lit(7).alias("supplier_lead_time_days"),
     )
 
 
@@ -232,8 +228,8 @@ def online_retail_kept(cells: DataFrame) -> DataFrame:
 def split_online_retail_sales(kept: DataFrame) -> DataFrame:
     rows = kept.select(
         "upload_id", "row_no", "transaction_id", "sku",
-        F.col("_qty").try_cast("int").alias("quantity"), _money(F.col("_price")).alias("unit_price"),
-        _money(F.col("_qty") * F.col("_price")).alias("total_amount"), "sale_date", F.lit("online").alias("channel"),
+        F.col("_qty").try_cast("int").alias("quantity"), money(F.col("_price")).alias("unit_price"),
+        money(F.col("_qty") * F.col("_price")).alias("total_amount"), "sale_date", F.lit("online").alias("channel"),
     )
     return _first_by_row(rows, ["upload_id", "transaction_id"], ["row_no", *SALE_OUT[2:]]).select(*SALE_OUT)
 
@@ -268,8 +264,8 @@ def split_sales_only_sales(kept: DataFrame) -> DataFrame:
     total = F.coalesce(F.col("_total"), F.col("_qty") * F.col("_unit"))
     rows = kept.select(
         "upload_id", "row_no", "transaction_id", "sku",
-        F.col("_qty").try_cast("int").alias("quantity"), _money(F.col("_unit")).alias("unit_price"),
-        _money(total).alias("total_amount"), "sale_date", F.lit("offline").alias("channel"),
+        F.col("_qty").try_cast("int").alias("quantity"), money(F.col("_unit")).alias("unit_price"),
+        money(total).alias("total_amount"), "sale_date", F.lit("offline").alias("channel"),
     )
     return _first_by_row(rows, ["upload_id", "transaction_id"], ["row_no", *SALE_OUT[2:]]).select(*SALE_OUT)
 

@@ -179,6 +179,7 @@ def load_combined_upload_job(spark: SparkSession, data_dir: str, today: date | N
                 "combined_forecasts": t.stored_forecasts.limit(0),
                 "combined_alerts": t.alert_log.limit(0),
                 "combined_load_report": report,
+                "combined_layout_errors": export_layout_errors(b.layouts),
             },
             key,
         )
