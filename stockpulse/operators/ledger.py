@@ -58,3 +58,15 @@ def dataset_summary(products: DataFrame, snapshots: DataFrame, ledger: DataFrame
         snapshots.agg(F.count(F.lit(1)).alias("inventory_snapshots")),
         ledger.agg(F.count_distinct("transaction_id").alias("sales")),
     )
+
+
+def merge_last_sales(previous: DataFrame | None, landed: DataFrame) -> DataFrame:
+    """(sku, last_sale_date): a previous index extended by newly landed ledger rows.
+
+    A maximum ignores copies and repeats, so rows seen twice change nothing.
+    """
+    fresh = landed.groupBy("sku").agg(F.max("sale_date").alias("last_sale_date"))
+    if previous is None:
+        return fresh
+    both = previous.select("sku", "last_sale_date").unionByName(fresh)
+    return both.groupBy("sku").agg(F.max("last_sale_date").alias("last_sale_date"))

@@ -31,6 +31,10 @@ class ShopAnalysis:
     that aggregate is checkpointed to the shared work folder so later jobs of
     the same run read it instead of the ledger.
 
+    ``last_sales`` - a maintained (sku, last_sale_date) index (see
+    ``stockpulse.plans.indexes``) - replaces the whole-history scan for the
+    days since each SKU's last sale.
+
     ``daily_table`` - a maintained per-(sku, sale_date) aggregate of clean
     ledger rows with units and revenue, such as the one the daily-units
     stream keeps current - replaces the ledger entirely: the analysis date,
@@ -40,7 +44,7 @@ class ShopAnalysis:
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG,
                  today: date | None = None, as_of: date | None = None, materialize: bool = False,
-                 daily_table: DataFrame | None = None):
+                 daily_table: DataFrame | None = None, last_sales: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
@@ -49,6 +53,7 @@ class ShopAnalysis:
         self.materialize = materialize
         self.tables = ShopTables(spark, data_dir)
         self.daily_table = daily_table
+        self.last_sales = last_sales
 
     # -- inputs ------------------------------------------------------------
     @cached_property
@@ -108,6 +113,10 @@ class ShopAnalysis:
 
     @cached_property
     def idle(self) -> DataFrame:
+        if self.last_sales is not None and self.as_of is None:
+            # a maintained (sku, last_sale_date) index replaces the scan of the whole history
+            index = self.last_sales.select("sku", F.col("last_sale_date").alias("sale_date"))
+            return inv.days_since_last_sale(self.products, index, self.ref)
         return inv.days_since_last_sale(self.products, self.ledger, self.ref)
 
     @cached_property

@@ -74,16 +74,19 @@ RUN_COLUMNS = ["alert_id", "alert_type", "severity", "sku", "estimated_impact",
 
 def run_analysis(spark: SparkSession, data_dir: str, run_ts: datetime | None = None, as_of: date | None = None,
                  cfg: RiskConfig = DEFAULT_CONFIG, store: TableStore | None = None,
-                 daily_table: DataFrame | None = None) -> DataFrame:
+                 daily_table: DataFrame | None = None, last_sales: DataFrame | None = None) -> DataFrame:
     """The whole analysis: date, forecasts, all alert kinds, refreshed alert table.
 
     Shared intermediates (the daily aggregate and the stock position) are
     checkpointed once and reused by every rule.  Forecasts, the refreshed
     alert table and this run's alerts are published together.  Returns this
     run's alerts, read back from the published version.  With ``daily_table``
-    (a maintained per-(sku, day) aggregate) the ledger is not read at all.
+    (a maintained per-(sku, day) aggregate) the ledger is not read at all;
+    with ``last_sales`` (see ``stockpulse.plans.indexes``) only the rules'
+    window of the ledger is read.
     """
-    c = ShopAnalysis(spark, data_dir, cfg, as_of=as_of, materialize=True, daily_table=daily_table)
+    c = ShopAnalysis(spark, data_dir, cfg, as_of=as_of, materialize=True, daily_table=daily_table,
+                     last_sales=last_sales)
     run_ts = run_ts or c.default_run_ts()
     store = store or default_store(spark, data_dir)
     key = _version("run", run_ts, c.ref, as_of)

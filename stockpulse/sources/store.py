@@ -82,6 +82,10 @@ class TableStore:
             first.setdefault(r["key"], (r["attempt"], r["covers"]))
         return first
 
+    def committed_marks(self, table: str) -> list[str]:
+        """Committed keys of a table, oldest first."""
+        return sorted(self._commits(table))
+
     def covered(self, table: str) -> set[int]:
         """Every id listed as covered by a commit of the table."""
         return {i for _, covers in self._commits(table).values() for i in (covers or [])}

@@ -131,3 +131,8 @@ def test_a_maintained_daily_aggregate_gives_the_same_run(spark, data_root):
     from_ledger = P.run_analysis(spark, d, run_ts, store=TableStore(spark, tempfile.mkdtemp()))
     from_daily = P.run_analysis(spark, d, run_ts, store=TableStore(spark, tempfile.mkdtemp()), daily_table=daily)
     assert sorted(map(tuple, from_ledger.collect())) == sorted(map(tuple, from_daily.collect()))
+    from stockpulse.plans.indexes import refresh_last_sale_index
+
+    index = refresh_last_sale_index(spark, d, TableStore(spark, tempfile.mkdtemp()))
+    from_index = P.run_analysis(spark, d, run_ts, store=TableStore(spark, tempfile.mkdtemp()), last_sales=index)
+    assert sorted(map(tuple, from_ledger.collect())) == sorted(map(tuple, from_index.collect()))
