@@ -8,6 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockpulse.functions.frames import combine_one_row
 from stockpulse.operators import exports as ex
 from stockpulse.operators.ledger import resolve_reference_date
 from stockpulse.plans.context import utc_today
@@ -165,16 +166,18 @@ def load_combined_upload_job(spark: SparkSession, data_dir: str, today: date | N
     chosen = candidates[0]["upload_id"]
     key = f"combined-{chosen}-{b.today:%Y%m%d}"
     if not store.is_committed("combined_sales", key):
-        kept = b.all_kept().filter(F.col("upload_id") == chosen)
-        report = kept.agg(F.count(F.lit(1)).alias("sales_rows_before_dedup")).select(
-            F.lit(chosen).alias("upload_id"), F.lit(candidates[0]["format"]).alias("format"),
-            "sales_rows_before_dedup",
-        )
+        chosen_products = products.filter(F.col("upload_id") == chosen).drop("format")
+        chosen_stock = b.inventory().filter(F.col("upload_id") == chosen)
+        report = combine_one_row(
+            chosen_products.agg(F.count(F.lit(1)).alias("products")),
+            chosen_stock.agg(F.count(F.lit(1)).alias("inventory")),
+            b.all_kept().filter(F.col("upload_id") == chosen).agg(F.count(F.lit(1)).alias("sales_before_dedup")),
+        ).select(F.lit(chosen).alias("upload_id"), F.lit(candidates[0]["format"]).alias("format"), "*")
         t = b.tables
         store.publish(
             {
-                "combined_products": products.filter(F.col("upload_id") == chosen).drop("format"),
-                "combined_inventory": b.inventory().filter(F.col("upload_id") == chosen),
+                "combined_products": chosen_products,
+                "combined_inventory": chosen_stock,
                 "combined_sales": sales.filter(F.col("upload_id") == chosen),
                 "combined_forecasts": t.stored_forecasts.limit(0),
                 "combined_alerts": t.alert_log.limit(0),
