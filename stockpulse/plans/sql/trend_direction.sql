@@ -19,7 +19,7 @@ series AS (
   FROM slope sl JOIN cls c USING (sku) GROUP BY sl.sku
 )
 SELECT sku,
-       CASE WHEN last_yhat > 1.05 * first_yhat THEN 'INCREASING'
-            WHEN last_yhat < 0.95 * first_yhat THEN 'DECREASING' ELSE 'STABLE' END AS trend_direction,
+       CASE WHEN last_yhat > 1.05 * first_yhat + 1e-9 THEN 'INCREASING'
+            WHEN last_yhat < 0.95 * first_yhat - 1e-9 THEN 'DECREASING' ELSE 'STABLE' END AS trend_direction,
        first_yhat::DOUBLE AS first_yhat, last_yhat::DOUBLE AS last_yhat
 FROM ends
