@@ -110,6 +110,13 @@ def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_backtest(c.products, daily, c.ref)
 
 
+def seasonal_forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval coverage and error of the fitted weekly-level + trend forecast over 12 weekly origins."""
+    c = _ctx(spark, data_dir)
+    start = c.ref - timedelta(days=30 + 7 * 11 + 90)
+    return fc.seasonal_backtest(c.products, c.daily_between(start, c.ref), c.ref)
+
+
 # -- inventory -----------------------------------------------------------------
 
 def latest_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:

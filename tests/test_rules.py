@@ -122,3 +122,38 @@ def test_changepoint_model_follows_a_slope_change(spark):
     assert err < 1.0
     assert all(got[("zero", s)]["yhat"] == 0 and got[("zero", s)]["upper"] == 0 for s in range(1, 31))
     assert all(0 <= r["lower"] <= r["yhat"] <= r["upper"] for r in out)
+
+
+def test_seasonal_backtest_matches_brute_force(spark):
+    from datetime import timedelta
+
+    from stockpulse.operators.forecast import seasonal_backtest
+
+    rng = np.random.default_rng(9)
+    ref = date(2025, 6, 30)
+    days = [ref - timedelta(days=i) for i in range(240)]
+    units = {sku: {d: int(v) for d, v in zip(days, rng.poisson(lam, len(days))) if v > 0}
+             for sku, lam in (("a", 3.0), ("b", 0.3))}
+    rows = [(sku, d, u) for sku, per in units.items() for d, u in per.items()]
+    daily = spark.createDataFrame(rows, "sku string, sale_date date, units long")
+    skus = spark.createDataFrame([("a",), ("b",), ("c",)], "sku string")
+    got = {r["sku"]: r for r in seasonal_backtest(skus, daily, ref).collect()}
+    t = np.arange(91)
+    x = np.column_stack([(t % 7 == w).astype(float) for w in range(7)] + [t])
+    for sku in ("a", "b", "c"):
+        per = units.get(sku, {})
+        covered, err = 0, 0.0
+        for j in range(12):
+            o = ref - timedelta(days=30 + 7 * j)
+            y = np.array([per.get(o - timedelta(days=90 - i), 0) for i in range(91)], dtype=float)
+            coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+            half = 1.2816 * np.sqrt(max(((y - x @ coef) ** 2).sum(), 0) / 83)
+            for step in range(1, 31):
+                tf = 90 + step
+                raw = coef[tf % 7] + coef[7] * tf
+                yhat, lo, hi = max(raw, 0), max(raw - half, 0), max(raw + half, 0)
+                actual = per.get(o + timedelta(days=step), 0)
+                covered += lo - 1e-9 <= actual <= hi + 1e-9
+                err += abs(actual - yhat)
+        assert got[sku]["days"] == 360 and got[sku]["covered"] == covered, sku
+        assert got[sku]["mae"] == pytest.approx(err / 360, abs=1e-6)
