@@ -49,9 +49,10 @@ class TableStore:
         """Publish the given (table, key, attempt) writes in one manifest append."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = [(t, k, a, now, note, covers) for t, k, a in entries]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_manifest"
-        )
+        # partitioned by table, so reading one table's commits prunes all others
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").partitionBy(
+            "table"
+        ).parquet(f"{self.root}/_manifest")
 
     def publish(self, tables: dict[str, DataFrame], key: str, note: str | None = None,
                 covers: list[int] | None = None) -> None:
