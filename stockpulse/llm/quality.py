@@ -62,7 +62,7 @@ class Neighbourhood:
         cosines = placed @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         near = np.argpartition(cosines, -k, axis=1)[:, -k:]
-        weights = np.clip(np.take_along_axis(cosines, near, axis=1), 1e-6, 1) ** 8
+        weights = np.clip(np.take_along_axis(cosines, near, axis=1), 0.01, 1).astype(np.float64) ** 8
         return (weights * self.labels[near]).sum(axis=1) / weights.sum(axis=1)
 
 
@@ -96,7 +96,7 @@ def fit_neighbourhood(labelled: DataFrame, doc_id: str = "doc_id", text: str = "
     seen = np.flatnonzero(in_texts)
     rarity = np.log((1 + len(texts)) / (1 + in_texts[seen])) + 1
     # the latent dimensions are the leading eigenvectors of the terms' covariance, found by repeated projection
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(seen), DIMENSIONS)))[0]
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(seen), min(DIMENSIONS, len(seen)))))[0]
     column = np.zeros(TERMS, dtype=np.int64)
     column[seen] = np.arange(len(seen))
     sparse = [(column[terms], _damped(counts) * rarity[column[terms]]) for terms, counts in texts]
@@ -105,9 +105,9 @@ def fit_neighbourhood(labelled: DataFrame, doc_id: str = "doc_id", text: str = "
         for terms, weights in sparse:
             image[terms] += np.outer(weights, weights @ basis[terms])
         basis = np.linalg.qr(image)[0]
-    projection = np.zeros((TERMS, DIMENSIONS), dtype=np.float32)
+    projection = np.zeros((TERMS, basis.shape[1]), dtype=np.float32)
     projection[seen] = basis * rarity[:, None]
-    model = Neighbourhood(projection, np.zeros((0, DIMENSIONS)), np.array([r[1] for r in rows], dtype=np.float64))
+    model = Neighbourhood(projection, projection[:0], np.array([r[1] for r in rows], dtype=np.float64))
     model.vectors = model.place(texts)
     return model
 
