@@ -11,47 +11,6 @@ from stockpulse.functions.text import trim_cell
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
-def parse_flexible_date(cell: Column) -> Column:
-    """Turn a date cell written in any of the common export styles into a date.
-
-    Everything from the first space or 'T' is dropped (times).  A
-    ``yyyy-mm-dd`` prefix is read as such; ``d-MMM-yyyy`` takes an English
-    month abbreviation in any case.  Otherwise the text must be three whole
-    numbers a, b, c separated by '/', '-' or '.': a > 31 means year, month,
-    day; else month, day, year.  Years below 100 get 2000 added.  Anything
-    else, and impossible dates such as 2025-02-30, give null.
-    """
-    head = F.regexp_extract(trim_cell(cell), r"^[^ T]*", 0)
-
-    iso = F.regexp_extract(head, r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
-
-    named = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
-    named_month = F.array_position(
-        F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-        F.lower(F.regexp_extract(head, named, 2)),
-    )
-    named_date = _ymd(
-        F.regexp_extract(head, named, 3).try_cast("long"),
-        named_month,
-        F.regexp_extract(head, named, 1).try_cast("long"),
-    )
-
-    triple = r"^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$"
-    a = F.regexp_extract(head, triple, 1).try_cast("long")
-    b = F.regexp_extract(head, triple, 2).try_cast("long")
-    c = F.regexp_extract(head, triple, 3).try_cast("long")
-    year_first = a > 31
-    year = F.when(year_first, a).otherwise(c)
-    year = F.when(year < 100, year + 2000).otherwise(year)
-    triple_date = _ymd(year, F.when(year_first, b).otherwise(a), F.when(year_first, c).otherwise(b))
-
-    return (
-        F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd"))
-        .when(head.rlike(named), named_date)
-        .when(head.rlike(triple), triple_date)
-    )
-
-
 def _ymd(year: Column, month: Column, day: Column) -> Column:
     ok = (year >= 1) & (year <= 9999) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= 31)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
@@ -59,11 +18,18 @@ def _ymd(year: Column, month: Column, day: Column) -> Column:
 
 
 def with_parsed_date(df: DataFrame, source: str, target: str) -> DataFrame:
-    """Add ``target``: ``source`` read by the rules of ``parse_flexible_date``.
+    """Add ``target``: the date that the cell ``source`` holds, in any common export style.
+
+    Everything from the first space or 'T' is dropped (times).  A
+    ``yyyy-mm-dd`` prefix is read as such; ``d-MMM-yyyy`` takes an English
+    month abbreviation in any case.  Otherwise the text must be three whole
+    numbers a, b, c separated by '/', '-' or '.': a > 31 means year, month,
+    day; else month, day, year.  Years below 100 get 2000 added.  Anything
+    else, and impossible dates such as 2025-02-30, give null.
 
-    The same rules, evaluated in stages: the cell is cut and split once into
-    intermediate columns, so each regular expression runs once per row and
-    the generated code stays small when many columns are parsed together.
+    The cell is cut and split once into intermediate columns, so each regular
+    expression runs once per row and the generated code stays small when many
+    columns are parsed together.
     """
     head = "_d_head"
     parts = "_d_parts"
@@ -77,7 +43,7 @@ def with_parsed_date(df: DataFrame, source: str, target: str) -> DataFrame:
         *df.columns,
         F.col(head).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}").alias("_d_is_iso"),
         F.substring(F.col(head), 1, 10).alias("_d_iso"),
-        (three & p[0].rlike("^[0-9]{1,2}$") & p[1].rlike("^[A-Za-z]{3}$") & p[2].rlike("^[0-9]{4}$")).alias("_d_is_named"),
+        F.col(head).rlike("^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$").alias("_d_is_named"),
         (three & digits[0] & digits[1] & digits[2]).alias("_d_is_triple"),
         F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(p[1])).alias("_d_month"),
         *[x.try_cast("long").alias(f"_d_{n}") for x, n in zip(p, "abc")],

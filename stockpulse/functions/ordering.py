@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockpulse.session import shared_work_dir
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Add a dense 1-based position following a total order over all rows.
 
     The rows are range-partitioned and sorted by a distributed sort; each
@@ -16,7 +16,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     partitions before it.  The sorted data is checkpointed to the shared work
     folder first, so the per-partition counts and the local numbers come from
     the same physical partitions (and the job survives lost executors).
-    ``order`` must end in a unique key so the order is total.
+    ``order`` must end in a unique key so the order is total.  ``kind`` is the
+    type of the position; more than 2,147,483,647 rows need ``long``.
     """
     shared_work_dir(df.sparkSession)
     part = "_pos_part"
@@ -41,7 +42,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     local = F.col(row_id) - F.shiftleft(F.col(part).cast("long"), 33) + 1
     return (
         ordered.join(F.broadcast(offsets), part)
-        .withColumn(name, (F.col("_pos_offset") + local).cast("int"))
+        .withColumn(name, (F.col("_pos_offset") + local).cast(kind))
         .drop(part, row_id, "_pos_offset")
     )
 
@@ -53,7 +54,7 @@ def running_count_within(df: DataFrame, group: str, order_col: str, name: str) -
     ``with_position``) and each group's first position is subtracted, so one
     very large group is still numbered by many tasks.
     """
-    positioned = with_position(df, [F.col(group), F.col(order_col)], "_global_pos")
+    positioned = with_position(df, [F.col(group), F.col(order_col)], "_global_pos", "long")
     firsts = positioned.groupBy(group).agg(F.min("_global_pos").alias("_first_pos"))
     return (
         positioned.join(firsts, group)

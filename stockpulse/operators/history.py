@@ -58,7 +58,7 @@ def alert_accuracy(alerts: DataFrame, snapshots: DataFrame, daily: DataFrame, re
 
     * stock-out recall: of the stock-outs seen in the snapshots (stock 0),
       the share preceded by a stock-out alert for that SKU in the
-      ``stockout_lead_days`` before;
+      ``stockout_lead_days`` before, all of which the alert log must cover;
     * dead-stock precision: of dead-stock alerts whose next ``dead_days`` lie
       within the data, the share after which the SKU indeed did not sell;
     * velocity false positives: of spike/drop alerts whose next
@@ -77,6 +77,11 @@ def alert_accuracy(alerts: DataFrame, snapshots: DataFrame, daily: DataFrame, re
 
     # stock-outs seen in the snapshots, each with the days in which a warning counts
     outs = snapshots.filter(F.col("current_stock") == 0).select("sku", F.col("snapshot_date").alias("out_day")).distinct()
+    log_days = alerts.agg(F.min(alert_day), F.max(alert_day)).first()
+    outs = outs.filter(
+        (F.date_sub("out_day", stockout_lead_days) >= F.lit(log_days[0]).cast("date"))
+        & (F.col("out_day") <= F.lit(log_days[1]).cast("date"))
+    )
     warned = (
         alerts.filter(F.col("alert_type") == "INVENTORY_STOCK_OUT")
         .select("sku", alert_day.alias("day"), F.lit(1).alias("_warned"))

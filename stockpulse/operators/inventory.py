@@ -16,7 +16,7 @@ from fractions import Fraction
 from math import floor
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,33 +63,26 @@ def shop_tier(n: int, cfg: RiskConfig) -> tuple[str, float]:
 def kth_smallest(values: DataFrame, column: str, k: int, n: int, exact_below: int = 50_000) -> float:
     """The 0-based ``k``-th smallest of ``n`` values, found without a global sort.
 
-    While more than ``exact_below`` candidates remain, an approximate quantile
-    sketch brackets the rank, two counts confirm the bracket, and only the
-    values inside it are kept (each round shrinks the candidates ~250x).  The
-    last few thousand candidates are ordered by a bounded top-k.
+    Equal values are counted first, so they are one candidate however many
+    there are.  While more than ``exact_below`` distinct values remain, 256
+    approximate quantiles cut them into ranges, one pass counts the values in
+    each, and only the range that holds the rank is kept.  The last candidates
+    are summed up in order.
     """
-    df = values.select(F.col(column).cast("double").alias("v"))
-    spread = 0.002
-    while n > exact_below:
-        q = (k + 0.5) / n
-        lo, hi = df.agg(
-            F.percentile_approx("v", [max(0.0, q - spread), min(1.0, q + spread)], 10_000)
-        ).first()[0]
-        below, inside = df.agg(
-            F.count_if(F.col("v") < lo), F.count_if(F.col("v").between(lo, hi))
-        ).first()
-        if not below <= k < below + inside:
-            spread *= 4
-            if spread > 0.5:
+    counts = values.groupBy(F.col(column).cast("double").alias("v")).agg(F.count("*").alias("c"))
+    while counts.count() > exact_below:
+        cuts = sorted(set(counts.agg(F.percentile_approx("v", [i / 256 for i in range(1, 256)], 10_000)).first()[0]))
+        part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("v")))
+        sizes = dict(tuple(r) for r in counts.groupBy(part.alias("part")).agg(F.sum("c")).collect())
+        for at in sorted(sizes):
+            if k < sizes[at]:
                 break
-            continue
-        if lo == hi:
-            return float(lo)
-        if inside >= n:
+            k -= sizes[at]
+        counts = counts.filter(part == at)
+        if len(sizes) == 1:  # a single range cannot shrink further
             break
-        df = df.filter(F.col("v").between(lo, hi))
-        k, n = k - below, inside
-    return float(df.orderBy("v").offset(k).limit(1).first()["v"])
+    before = F.sum("c").over(Window.orderBy("v"))
+    return float(counts.withColumn("upto", before).filter(F.col("upto") > k).agg(F.min("v")).first()[0])
 
 
 def exact_percentile(values: DataFrame, column: str, p: float, n: int) -> float:

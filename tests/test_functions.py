@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.functions.dates import parse_flexible_date, with_parsed_date
+from stockpulse.functions.dates import with_parsed_date
 from stockpulse.functions.numeric import (
     is_whole_numeral,
     prefix_decimal,
@@ -37,15 +37,15 @@ DATES = [
     (None, None),
     ("next tuesday", None),
     ("2025-11-3", date(2025, 11, 3)),
+    ("03/Nov/2025", None),
+    ("3.Nov.2025", None),
 ]
 
 
-def test_dates_both_forms_agree(spark):
+def test_dates(spark):
     df = spark.createDataFrame([(i, s) for i, (s, _) in enumerate(DATES)], "i int, raw string")
-    inline = {r["i"]: r["d"] for r in df.select("i", parse_flexible_date(F.col("raw")).alias("d")).collect()}
     staged = {r["i"]: r["d"] for r in with_parsed_date(df, "raw", "d").collect()}
     for i, (raw, want) in enumerate(DATES):
-        assert inline[i] == want, raw
         assert staged[i] == want, raw
 
 
@@ -111,3 +111,10 @@ def test_kth_smallest_brackets_large_inputs(spark):
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
     for k in (0, 777, 15000, 19999):
         assert kth_smallest(df, "v", k, len(values), exact_below=500) == float(np.sort(values)[k])
+
+
+def test_kth_smallest_beside_large_groups_of_equal_values(spark):
+    values = np.concatenate([np.zeros(20000), np.full(19000, 5.0), np.arange(1000) + 10.5])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    for k in (0, 19999, 20000, 38999, 39000, 39999):
+        assert kth_smallest(df, "v", k, len(values), exact_below=100) == float(np.sort(values)[k])
