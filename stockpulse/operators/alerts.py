@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from stockpulse.config import RiskConfig
 from stockpulse.functions.ordering import with_position
@@ -156,7 +157,10 @@ def assemble_alerts(stockout: DataFrame, reorder: DataFrame, dead: DataFrame, ve
 def refresh_open_alerts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored alerts whose status is not exactly OPEN, plus this run's alerts."""
     kept = stored.filter(~F.col("status").eqNullSafe("OPEN")).select(*ALERT_COLUMNS)
-    return kept.unionByName(fresh.select(*[F.col(c).cast(stored.schema[c].dataType) for c in ALERT_COLUMNS]))
+    types = {c: stored.schema[c].dataType for c in ALERT_COLUMNS} | {"estimated_impact": DecimalType(18, 2)}
+    return kept.withColumn("estimated_impact", F.col("estimated_impact").cast(types["estimated_impact"])).unionByName(
+        fresh.select(*[F.col(c).cast(types[c]) for c in ALERT_COLUMNS])
+    )
 
 
 def dead_stock_limit(n_products: int, cfg: RiskConfig) -> int:

@@ -21,6 +21,7 @@ from stockpulse.operators import revenue as rv
 from stockpulse.operators.ledger import clean_sales_ledger, dataset_summary, reference_date
 from stockpulse.operators.series import mtd_revenue_series, sku_daily_series
 from stockpulse.plans.context import ShopAnalysis, utc_today
+from stockpulse.sources.store import TableStore
 
 
 def _ctx(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG, **kw) -> ShopAnalysis:
@@ -97,9 +98,9 @@ def fresh_forecast_rows(c: ShopAnalysis, run_ts: datetime) -> DataFrame:
     return fc.forecast_rows_for_storage(forecast, run_ts)
 
 
-def forecast_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each SKU's stored forecast as date-ordered arrays."""
-    return fc.forecast_lookup(_ctx(spark, data_dir).tables.stored_forecasts)
+def forecast_lookup_job(spark: SparkSession, data_dir: str, published: TableStore | None = None) -> DataFrame:
+    """Each SKU's stored forecast as date-ordered arrays; with a store, the forecasts last published there."""
+    return fc.forecast_lookup(_ctx(spark, data_dir, published=published).tables.stored_forecasts)
 
 
 def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,9 +294,9 @@ def cap_dead_stock_job(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEF
     return _capped(_ctx(spark, data_dir, cfg))
 
 
-def alert_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored alerts, dead stock capped, newest first, with product names."""
-    c = _ctx(spark, data_dir)
+def alert_feed_job(spark: SparkSession, data_dir: str, published: TableStore | None = None) -> DataFrame:
+    """All stored alerts, dead stock capped, newest first, with product names; with a store, those last published."""
+    c = _ctx(spark, data_dir, published=published)
     return al.alert_feed(_capped(c), c.products)
 
 
@@ -305,15 +306,15 @@ def score_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.score_alerts(c.tables.alert_log, c.products)
 
 
-def priority_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every HIGH alert, topped up to five with the best of the rest."""
-    c = _ctx(spark, data_dir)
+def priority_alerts_job(spark: SparkSession, data_dir: str, published: TableStore | None = None) -> DataFrame:
+    """Every HIGH alert, topped up to five with the best of the rest; with a store, of those last published."""
+    c = _ctx(spark, data_dir, published=published)
     return al.priority_alerts(_capped(c), c.products, c.cfg.priority_list_size)
 
 
-def impact_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_overview_job(spark: SparkSession, data_dir: str, published: TableStore | None = None) -> DataFrame:
     """Counts, total impact and SKUs of the priority list."""
-    return al.impact_overview(priority_alerts_job(spark, data_dir))
+    return al.impact_overview(priority_alerts_job(spark, data_dir, published))
 
 
 # -- history ---------------------------------------------------------------------

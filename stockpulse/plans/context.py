@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, time, timedelta, timezone
 from functools import cached_property
 
@@ -14,7 +15,8 @@ from stockpulse.operators.ledger import clean_sales_ledger, daily_sku_sales, res
 from stockpulse.operators.revenue import previous_month
 from stockpulse.operators.series import sku_moments
 from stockpulse.session import shared_work_dir
-from stockpulse.sources.tables import ShopTables
+from stockpulse.sources.store import TableStore
+from stockpulse.sources.tables import ShopTables, content_version, files_version
 
 
 def utc_today() -> date:
@@ -44,17 +46,29 @@ class ShopAnalysis:
 
     def __init__(self, spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG,
                  today: date | None = None, as_of: date | None = None, materialize: bool = False,
-                 daily_table: DataFrame | None = None, last_sales: DataFrame | None = None):
+                 daily_table: DataFrame | None = None, last_sales: DataFrame | None = None,
+                 published: TableStore | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
         self.today = today or utc_today()
         self.as_of = as_of
         self.materialize = materialize
-        self.tables = ShopTables(spark, data_dir)
+        self.tables = ShopTables(spark, data_dir, published)
         self.daily_table = daily_table
         self.last_sales = last_sales
 
+    @cached_property
+    def version(self) -> str:
+        """A digest of everything a run's results depend on: tables, settings and given aggregates."""
+        names = ["product_catalog", "sales_ledger", "stock_snapshots", "stored_forecasts", "alert_log"]
+        parts = [files_version(self.spark, self.data_dir, names), repr(self.cfg), str(self.as_of)]
+        parts += [content_version(df) for df in (self.daily_table, self.last_sales) if df is not None]
+        if (store := self.tables.store) is not None:
+            inputs = ["product_catalog", "stock_snapshots", "stub_products", "ledger_appends"]
+            parts += [str(store.latest_attempt(name)) for name in inputs]
+        return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
     # -- inputs ------------------------------------------------------------
     @cached_property
     def products(self) -> DataFrame:

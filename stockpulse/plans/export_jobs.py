@@ -15,7 +15,7 @@ from stockpulse.plans.context import utc_today
 from stockpulse.plans.publish import default_store
 from stockpulse.session import shared_work_dir
 from stockpulse.sources.store import TableStore
-from stockpulse.sources.tables import ShopTables
+from stockpulse.sources.tables import ShopTables, files_version
 
 FORMATS = ["supermarket", "online_retail", "sales_only"]
 
@@ -27,6 +27,7 @@ class ExportBatch:
         self.spark = spark
         self.tables = ShopTables(spark, data_dir)
         self._today = today
+        self._kept: dict[str, DataFrame] = {}
 
     @property
     def today(self) -> date:
@@ -43,20 +44,23 @@ class ExportBatch:
         shared_work_dir(self.spark)
         return ex.export_cells(self.layouts, self.tables.export_lines).checkpoint(eager=True)
 
-    @cached_property
-    def kept(self) -> dict[str, DataFrame]:
-        return {
-            "supermarket": ex.supermarket_kept(self.cells),
-            "online_retail": ex.online_retail_kept(self.cells),
-            "sales_only": ex.sales_only_kept(self.cells),
-        }
+    def kept(self, fmt: str) -> DataFrame:
+        """The lines of one layout that count as sales; other layouts are not computed."""
+        if fmt not in self._kept:
+            keep = {
+                "supermarket": ex.supermarket_kept,
+                "online_retail": ex.online_retail_kept,
+                "sales_only": ex.sales_only_kept,
+            }[fmt]
+            self._kept[fmt] = keep(self.cells)
+        return self._kept[fmt]
 
     def products(self, fmt: str) -> DataFrame:
         if fmt == "supermarket":
             return ex.split_supermarket_products(self.cells)
         if fmt == "online_retail":
-            return ex.split_online_retail_products(self.kept[fmt])
-        return ex.split_sales_only_products(self.kept[fmt])
+            return ex.split_online_retail_products(self.kept(fmt))
+        return ex.split_sales_only_products(self.kept(fmt))
 
     def sales(self, fmt: str) -> DataFrame:
         split = {
@@ -64,7 +68,7 @@ class ExportBatch:
             "online_retail": ex.split_online_retail_sales,
             "sales_only": ex.split_sales_only_sales,
         }[fmt]
-        return split(self.kept[fmt])
+        return split(self.kept(fmt))
 
     def all_products(self) -> DataFrame:
         return reduce(DataFrame.unionByName, [self.products(f).withColumn("format", F.lit(f)) for f in FORMATS])
@@ -74,7 +78,7 @@ class ExportBatch:
 
     def all_kept(self) -> DataFrame:
         cols = ["upload_id", "sku", "_qty"]
-        return reduce(DataFrame.unionByName, [self.kept[f].select(*cols) for f in FORMATS])
+        return reduce(DataFrame.unionByName, [self.kept(f).select(*cols) for f in FORMATS])
 
     def inventory(self) -> DataFrame:
         return ex.estimate_inventory(self.all_products(), self.all_kept(), self.today)
@@ -128,13 +132,37 @@ def split_sales_only_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExportBatch(spark, data_dir).sales("sales_only")
 
 
-def split_export_inventory_job(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
-    """Estimated starting stock of every product derived from an export.
+def split_export_inventory_job(spark: SparkSession, data_dir: str, today: date | None = None,
+                               store: TableStore | None = None) -> DataFrame:
+    """Split every combined upload, publish the three tables and return the estimated starting stock.
 
-    ``today`` dates the snapshots; it defaults to the latest sale date of the
-    stored ledger, so reruns over the same data agree.
+    An upload that yields no products or no sales is refused: it gives no rows
+    and is published with the reason.  ``today`` dates the snapshots; it
+    defaults to the latest sale date of the stored ledger, so reruns over the
+    same data agree.
     """
-    return ExportBatch(spark, data_dir, today).inventory()
+    b = ExportBatch(spark, data_dir, today)
+    store = store or default_store(spark, data_dir)
+    key = f"split-{b.today:%Y%m%d}-{files_version(spark, data_dir, ['upload_files', 'export_lines'])}"
+    if not store.is_committed("split_inventory", key):
+        products, sales = b.all_products(), b.all_sales()
+        found = products.select("upload_id", F.lit(1).alias("p"), F.lit(0).alias("s")).unionByName(
+            sales.select("upload_id", F.lit(0).alias("p"), F.lit(1).alias("s"))
+        ).groupBy("upload_id").agg(F.max("p").alias("p"), F.max("s").alias("s")).checkpoint()
+        whole = found.filter("p = 1 and s = 1").select("upload_id")
+        refused = b.layouts.filter(F.col("format").isNotNull()).join(found, "upload_id", "left").filter(
+            "coalesce(p, 0) = 0 or coalesce(s, 0) = 0"
+        ).select("upload_id", F.when(F.coalesce("p", F.lit(0)) == 0, "no products").otherwise("no sales").alias("error"))
+        store.publish(
+            {
+                "split_products": products.join(whole, "upload_id", "left_semi"),
+                "split_sales": sales.join(whole, "upload_id", "left_semi"),
+                "split_inventory": b.inventory().join(whole, "upload_id", "left_semi"),
+                "split_refusals": export_layout_errors(b.layouts).unionByName(refused),
+            },
+            key,
+        )
+    return store.read("split_inventory", key)
 
 
 def load_combined_upload_job(spark: SparkSession, data_dir: str, today: date | None = None,
@@ -146,7 +174,7 @@ def load_combined_upload_job(spark: SparkSession, data_dir: str, today: date | N
     wins.  Its products, estimated stock and sales are published as the new
     dataset with empty forecasts and alerts, together with a load report
     (format and counts before ids collapse).  Nothing qualifies: no rows, and
-    nothing is written.
+    only the layout errors are published.
     """
     b = ExportBatch(spark, data_dir, today)
     store = store or default_store(spark, data_dir)
@@ -162,9 +190,12 @@ def load_combined_upload_job(spark: SparkSession, data_dir: str, today: date | N
         .collect()
     )
     if not candidates:
+        errors = f"combined-none-{files_version(spark, data_dir, ['upload_files', 'export_lines'])}"
+        if not store.is_committed("combined_layout_errors", errors):
+            store.publish({"combined_layout_errors": export_layout_errors(b.layouts)}, errors)
         return sales.limit(0)
     chosen = candidates[0]["upload_id"]
-    key = f"combined-{chosen}-{b.today:%Y%m%d}"
+    key = f"combined-{chosen}-{b.today:%Y%m%d}-{files_version(spark, data_dir, ['upload_files', 'export_lines'])}"
     if not store.is_committed("combined_sales", key):
         chosen_products = products.filter(F.col("upload_id") == chosen).drop("format")
         chosen_stock = b.inventory().filter(F.col("upload_id") == chosen)

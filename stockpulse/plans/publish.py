@@ -29,13 +29,15 @@ from stockpulse.sources.store import TableStore
 
 def default_store(spark: SparkSession, data_dir: str) -> TableStore:
     """The store for results derived from one data folder, in the shared work folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    # an address such as s3a://... is the same from everywhere; a local path depends on the working folder
+    folder = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
     return TableStore(spark, f"{shared_work_dir(spark)}/stockpulse-store/{tag}")
 
 
-def _version(prefix: str, run_ts: datetime, ref: date, as_of: date | None = None) -> str:
-    tail = f"-asof{as_of:%Y%m%d}" if as_of else ""
-    return f"{prefix}-{run_ts:%Y%m%dT%H%M%S}-ref{ref:%Y%m%d}{tail}"
+def _version(prefix: str, run_ts: datetime, c: ShopAnalysis) -> str:
+    """A key that repeats only if the run time and everything the run reads and is set to are unchanged."""
+    return f"{prefix}-{run_ts:%Y%m%dT%H%M%S}-ref{c.ref:%Y%m%d}-{c.version}"
 
 
 def forecast_window(c: ShopAnalysis) -> tuple[date, date]:
@@ -49,7 +51,7 @@ def upsert_forecasts_job(spark: SparkSession, data_dir: str, run_ts: datetime |
     c = ShopAnalysis(spark, data_dir, materialize=True)
     run_ts = run_ts or c.default_run_ts()
     store = store or default_store(spark, data_dir)
-    key = _version("forecasts", run_ts, c.ref)
+    key = _version("forecasts", run_ts, c)
     if not store.is_committed("forecasts", key):
         merged = fc.upsert_forecasts(c.tables.stored_forecasts, fresh_forecast_rows(c, run_ts), forecast_window(c))
         store.publish({"forecasts": merged}, key)
@@ -62,7 +64,7 @@ def refresh_open_alerts_job(spark: SparkSession, data_dir: str, run_ts: datetime
     c = ShopAnalysis(spark, data_dir, materialize=True)
     run_ts = run_ts or c.default_run_ts()
     store = store or default_store(spark, data_dir)
-    key = _version("alerts", run_ts, c.ref)
+    key = _version("alerts", run_ts, c)
     if not store.is_committed("alerts", key):
         refreshed = al.refresh_open_alerts(c.tables.alert_log, fresh_alerts(c, run_ts))
         store.publish({"alerts": refreshed}, key)
@@ -74,7 +76,8 @@ RUN_COLUMNS = ["alert_id", "alert_type", "severity", "sku", "estimated_impact",
 
 def run_analysis(spark: SparkSession, data_dir: str, run_ts: datetime | None = None, as_of: date | None = None,
                  cfg: RiskConfig = DEFAULT_CONFIG, store: TableStore | None = None,
-                 daily_table: DataFrame | None = None, last_sales: DataFrame | None = None) -> DataFrame:
+                 daily_table: DataFrame | None = None, last_sales: DataFrame | None = None,
+                 use_published: bool = False) -> DataFrame:
     """The whole analysis: date, forecasts, all alert kinds, refreshed alert table.
 
     Shared intermediates (the daily aggregate and the stock position) are
@@ -83,13 +86,14 @@ def run_analysis(spark: SparkSession, data_dir: str, run_ts: datetime | None = N
     run's alerts, read back from the published version.  With ``daily_table``
     (a maintained per-(sku, day) aggregate) the ledger is not read at all;
     with ``last_sales`` (see ``stockpulse.plans.indexes``) only the rules'
-    window of the ledger is read.
+    window of the ledger is read.  With ``use_published`` the run starts from
+    what ingest jobs and earlier runs have published in the store.
     """
+    store = store or default_store(spark, data_dir)
     c = ShopAnalysis(spark, data_dir, cfg, as_of=as_of, materialize=True, daily_table=daily_table,
-                     last_sales=last_sales)
+                     last_sales=last_sales, published=store if use_published else None)
     run_ts = run_ts or c.default_run_ts()
-    store = store or default_store(spark, data_dir)
-    key = _version("run", run_ts, c.ref, as_of)
+    key = _version("run", run_ts, c)
     if not store.is_committed("run_alerts", key):
         # this run's alerts are written first; the refreshed table reads that copy
         fresh_attempt = store.write_attempt(fresh_alerts(c, run_ts), "run_alerts", key)

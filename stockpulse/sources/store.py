@@ -49,10 +49,10 @@ class TableStore:
         """Publish the given (table, key, attempt) writes in one manifest append."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = [(t, k, a, now, note, covers) for t, k, a in entries]
-        # partitioned by table, so reading one table's commits prunes all others
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").partitionBy(
-            "table"
-        ).parquet(f"{self.root}/_manifest")
+        # a single file for all tables of the commit: readers see all of them or none
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_manifest"
+        )
 
     def publish(self, tables: dict[str, DataFrame], key: str, note: str | None = None,
                 covers: list[int] | None = None) -> None:
@@ -94,6 +94,17 @@ class TableStore:
     def is_committed(self, table: str, key: str) -> bool:
         return key in self._commits(table)
 
+    def latest(self, table: str) -> DataFrame | None:
+        """The data of a table's newest commit."""
+        newest = self.latest_attempt(table)
+        return None if newest is None else self.read_attempt(table, *newest)
+
+    def latest_attempt(self, table: str) -> tuple[str, str] | None:
+        """Key and attempt of a table's newest commit."""
+        rows = self.manifest().filter(F.col("table") == table)
+        newest = rows.orderBy(F.desc("committed_at"), F.desc("attempt")).select("key", "attempt").first()
+        return None if newest is None else tuple(newest)
+
     def read(self, table: str, key: str | None = None) -> DataFrame | None:
         """Read the committed data of one key, or of all keys when key is None."""
         commits = self._commits(table)

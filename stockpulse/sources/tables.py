@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockpulse.sources.store import TableStore
 
 # the columns each table carries, in table order
 TABLE_COLUMNS: dict[str, list[str]] = {
@@ -50,14 +55,58 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def files_version(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """A digest of the tables' files (name, size, time of change) that changes whenever a table does.
+
+    Only the file listing is read, never the data.
+    """
+    digest = hashlib.sha1()
+    for name in sorted(names):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+        row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        digest.update(f"{name}:{row[0]}:{row[1]}".encode())
+    return digest.hexdigest()[:16]
+
+
+def content_version(df: DataFrame) -> str:
+    """A digest of a table's rows that does not depend on their order."""
+    columns = [F.to_json(F.struct("*"))]
+    row = df.agg(F.count("*"), F.bit_xor(F.xxhash64(*columns)), F.sum(F.xxhash64(*columns) % 1_000_003)).first()
+    return hashlib.sha1(str(tuple(row)).encode()).hexdigest()[:16]
+
+
+# where jobs publish the new state of a stored table
+PUBLISHED_AS = {
+    "product_catalog": "product_catalog", "stock_snapshots": "stock_snapshots",
+    "stored_forecasts": "forecasts", "alert_log": "alerts",
+}
+
+
 class ShopTables:
-    """Lazy access to the tables of one data folder."""
+    """Lazy access to the tables of one data folder.
+
+    With a ``store``, a table that jobs have published there is read in its
+    newest published state, and the ledger includes the published sales.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.store = store
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_COLUMNS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+        if name not in TABLE_COLUMNS:
+            raise AttributeError(name)
+        table = read_table(self.spark, self.data_dir, name)
+        if self.store is None:
+            return table
+        if name == "sales_ledger":
+            added = self.store.latest("ledger_appends")
+            return table if added is None else table.unionByName(added.select(*SALE_COLUMNS), allowMissingColumns=True)
+        published = self.store.latest(PUBLISHED_AS[name]) if name in PUBLISHED_AS else None
+        if published is None:
+            return table
+        if name == "product_catalog" and (stubs := self.store.latest("stub_products")) is not None:
+            # products that stock or sales files mentioned before anybody catalogued them
+            published = published.unionByName(stubs.join(published, "sku", "left_anti").select(*published.columns))
+        return published
