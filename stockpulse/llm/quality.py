@@ -71,18 +71,20 @@ def _damped(counts: np.ndarray) -> np.ndarray:
     return weights / np.linalg.norm(weights)
 
 
-def fit_neighbourhood(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality",
-                      fit_texts: int = FIT_TEXTS) -> Neighbourhood | None:
+def fit_neighbourhood(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                      label: str = "quality", fit_texts: int = FIT_TEXTS) -> Neighbourhood | None:
     """Latent dimensions and vectors of about ``fit_texts`` texts of each label, chosen by a hash of the id.
 
-    Returns None if no row has a label.
+    ``labels`` has the columns ``doc_id`` and ``label``; of several labels for
+    one id the smallest counts.  The ids are chosen before the texts are read,
+    so only their short list is sent to the documents.  Returns None if no
+    document has a label.
     """
-    known = labelled.where(F.col(label).isin(0, 1))
+    known = labels.where(F.col(label).isin(0, 1)).groupBy(doc_id).agg(F.min(label).alias(label))
     shares = {r[0]: min(1.0, fit_texts / r[1]) for r in known.groupBy(label).count().collect()}
-    if not shares:
-        return None
     share = F.when(F.col(label) == 1, F.lit(shares.get(1, 0.0))).otherwise(F.lit(shares.get(0, 0.0)))
-    sample = known.where(F.pmod(F.xxhash64(doc_id, F.lit("fit")), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = known.where(F.pmod(F.xxhash64(doc_id, F.lit("fit")), F.lit(1_000_000)) < share * 1_000_000)
+    sample = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         found = [term_counts(t.as_py()) for t in texts]
@@ -90,6 +92,8 @@ def fit_neighbourhood(labelled: DataFrame, doc_id: str = "doc_id", text: str = "
 
     fields = [StructField("terms", ArrayType(IntegerType())), StructField("counts", ArrayType(IntegerType()))]
     rows = with_computed(sample, [text], compute, fields, keep=[doc_id, label]).collect()
+    if not rows:
+        return None
     rows.sort(key=lambda r: (r[0] is None, r[0], r[1], r[2], r[3]))
     texts = [(np.array(r["terms"]), np.array(r["counts"])) for r in rows]
     in_texts = np.bincount(np.concatenate([terms for terms, _ in texts]), minlength=TERMS)
@@ -134,6 +138,6 @@ def quality_report(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     docs = docs.withColumn("held_out", held_out("doc_id", 5, 0))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
-    model = fit_neighbourhood(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = fit_neighbourhood(docs, labels.where(~held_out("doc_id", 5, 0)))
     scored = score_quality(docs, model, keep=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -36,11 +36,11 @@ def test_quality_of_held_out_texts(spark):
     good = [(i, _text(rnd, "en").capitalize() + ".", 1) for i in range(0, 200, 2)]
     bad = [(i, " ".join(w.upper() + "!!" for w in _text(rnd, "en").split()), 0) for i in range(1, 200, 2)]
     docs = spark.createDataFrame(good + bad + [(500, None, None), (501, "", None)], "doc_id long, text string, quality int")
-    model = fit_neighbourhood(docs.where("doc_id < 100"))
+    model = fit_neighbourhood(docs, docs.where("doc_id < 100"))
     scores = {r["doc_id"]: r["score"] for r in score_quality(docs, model).collect()}
     assert min(scores[i] for i, *_ in good) > 0.8 and max(scores[i] for i, *_ in bad) < 0.2
     assert scores[500] == scores[501] and 0 <= scores[500] <= 1
-    assert fit_neighbourhood(docs.limit(0)) is None
+    assert fit_neighbourhood(docs, docs.limit(0)) is None
     assert score_quality(docs, None).first()["score"] == 0.5
 
 
