@@ -11,6 +11,11 @@ from stockpulse.functions.text import trim_cell
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def _ymd(year: Column, month: Column, day: Column) -> Column:
     ok = (year >= 1) & (year <= 9999) & (month >= 1) & (month <= 12) & (day >= 1) & (day <= 31)
     text = F.format_string("%04d-%02d-%02d", year, month, day)

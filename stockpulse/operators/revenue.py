@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.config import RiskConfig
+from stockpulse.functions.dates import utc_date
 from stockpulse.functions.frames import combine_one_row
+from stockpulse.functions.ordering import with_position
 
 
 def month_start(ref: date) -> date:
@@ -162,6 +164,99 @@ def revenue_alert(projection: DataFrame, weak: DataFrame, promo: DataFrame, slow
     )
 
 
+def pace_by_sku(daily: DataFrame, products: DataFrame, ref: date) -> DataFrame:
+    """Revenue of every catalogue SKU this month to date and on the same days of the month before."""
+    first, last = previous_month(ref)
+    same_day = min(last, first + timedelta(days=ref.day - 1))
+    this_month = F.col("sale_date").between(F.lit(month_start(ref)), F.lit(ref))
+    month_before = F.col("sale_date").between(F.lit(first), F.lit(same_day))
+    zero = F.lit(0).cast("decimal(20,2)")
+    per_sku = daily.filter(this_month | month_before).groupBy("sku").agg(
+        F.coalesce(F.sum(F.when(this_month, F.col("revenue"))).cast("decimal(20,2)"), zero).alias("current"),
+        F.coalesce(F.sum(F.when(month_before, F.col("revenue"))).cast("decimal(20,2)"), zero).alias("expected"),
+    )
+    return per_sku.join(products.select("sku", "name", "category"), "sku")
+
+
+def revenue_root_cause(pace: DataFrame, top: int = 5) -> DataFrame:
+    """How far each category is behind last month's pace, furthest first, and its ``top`` falling products.
+
+    ``pace`` (see ``pace_by_sku``) is read twice, so it should be materialised.
+    The rank filter drops all but ``top`` SKUs of a category before the shuffle.
+    """
+    money = "decimal(20,2)"
+    categories = pace.groupBy("category").agg(
+        F.sum("current").cast(money).alias("current_revenue"), F.sum("expected").cast(money).alias("expected_revenue")
+    )
+    fall = F.col("expected") - F.col("current")
+    by_fall = Window.partitionBy("category").orderBy(F.desc("_fall"), F.asc("sku"))
+    falling = (
+        pace.select("category", "sku", "name", fall.alias("_fall"))
+        .filter(F.col("_fall") > 0)
+        .withColumn("_rank", F.row_number().over(by_fall))
+        .filter(F.col("_rank") <= top)
+        .groupBy("category")
+        .agg(F.sort_array(F.collect_list(F.struct("_rank", F.format_string("%s (%s)", "name", "sku").alias("text")))).alias("_top"))
+    )
+    gap = (F.col("expected_revenue") - F.col("current_revenue")).cast(money)
+    rows = categories.join(falling, "category", "left").withColumn("gap", gap)
+    return with_position(rows, [F.desc("gap"), F.asc("category")]).select(
+        "position", "category", "current_revenue", "expected_revenue", "gap",
+        F.when(F.col("expected_revenue") > 0, 100.0 * F.col("gap").cast("double") / F.col("expected_revenue").cast("double"))
+        .alias("gap_pct"),
+        F.coalesce(F.transform("_top", lambda t: t["text"]), F.array().cast("array<string>")).alias("dropping_products"),
+    )
+
+
+def revenue_check_history(clean: DataFrame, first_day: date, ref: date, cfg: RiskConfig,
+                          check_days: tuple[int, ...] = (10, 20)) -> DataFrame:
+    """The projection each past month's checks would have made, against what the month brought.
+
+    A check on day d knows the sales of days 1 to d that had landed by the end
+    of day d, and projects their daily mean over the rest of the month.  Only
+    months that are over by ``ref`` are replayed; months without sales count 0.
+    """
+    money = "decimal(20,2)"
+    month = F.trunc("sale_date", "month")
+
+    def known(day: int):
+        check = F.date_add(month, day - 1)
+        return F.sum(F.when((F.col("sale_date") <= check) & (utc_date(F.col("created_at")) <= check), F.col("total_amount")))
+
+    sums = clean.groupBy(month.alias("month")).agg(
+        F.sum("total_amount").alias("month_revenue"),
+        F.map_from_arrays(F.array(*[F.lit(d) for d in check_days]), F.array(*[known(d) for d in check_days])).alias("_known"),
+    )
+    last_over = month_start(ref + timedelta(days=1)) - timedelta(days=1)  # the last final day of a month up to ref
+    spark = clean.sparkSession
+    months = max(0, (last_over.year - first_day.year) * 12 + last_over.month - first_day.month + 1)
+    checks = spark.range(months).select(
+        F.add_months(F.lit(month_start(first_day)), F.col("id").cast("int")).alias("month"),
+        F.explode(F.array(*[F.lit(d) for d in check_days])).alias("check_day"),
+    )
+    zero = F.lit(0).cast(money)
+    seen = checks.join(sums, "month", "left").select(
+        "month", "check_day",
+        F.coalesce(F.try_element_at("_known", F.col("check_day")).cast(money), zero).alias("known_revenue"),
+        F.coalesce(F.col("month_revenue").cast(money), zero).alias("month_revenue"),
+    )
+    so_far, total = F.col("known_revenue").cast("double"), F.col("month_revenue").cast("double")
+    rest = F.day(F.last_day("month")) - F.col("check_day")
+    target = F.lit(float(cfg.monthly_revenue_target))
+    gap = F.when(F.col("projected") < target, 100.0 * (target - F.col("projected")) / target).otherwise(0.0)
+    return (
+        seen.withColumn("projected", so_far + rest * F.greatest(F.lit(0.0), so_far / F.col("check_day")))
+        .withColumn("gap_pct", gap)
+        .select(
+            "month", "check_day", "known_revenue", "projected", "gap_pct",
+            F.when(F.col("gap_pct") >= cfg.revenue_high_gap_pct, "HIGH")
+            .when(F.col("gap_pct") >= cfg.revenue_min_gap_pct, "MEDIUM").alias("severity"),
+            "month_revenue",
+            F.when(F.col("month_revenue") > 0, 100.0 * (F.col("projected") - total) / total).alias("error_pct"),
+        )
+    )
+
+
 def monthly_margin(daily: DataFrame, products: DataFrame, ref: date) -> DataFrame:
     """Gross margin of the month to date against the whole previous month.
 

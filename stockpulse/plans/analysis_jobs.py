@@ -17,10 +17,12 @@ from stockpulse.operators import alerts as al
 from stockpulse.operators import forecast as fc
 from stockpulse.operators import history as hist
 from stockpulse.operators import inventory as inv
+from stockpulse.operators import margins as mg
 from stockpulse.operators import revenue as rv
 from stockpulse.operators.ledger import clean_sales_ledger, dataset_summary, reference_date
 from stockpulse.operators.series import mtd_revenue_series, sku_daily_series
 from stockpulse.plans.context import ShopAnalysis, utc_today
+from stockpulse.session import shared_work_dir
 from stockpulse.sources.store import TableStore
 
 
@@ -263,6 +265,27 @@ def margin_alert_job(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAU
     )
 
 
+def revenue_root_cause_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories behind last month's pace, furthest first, with their falling products by name."""
+    c = _ctx(spark, data_dir)
+    shared_work_dir(spark)
+    return rv.revenue_root_cause(rv.pace_by_sku(c.daily, c.products, c.ref).checkpoint())
+
+
+def revenue_check_history_job(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The day-10 and day-20 revenue checks of every past month, as known then, against the month's end."""
+    c = _ctx(spark, data_dir, cfg)
+    return rv.revenue_check_history(c.clean(), _first_sale_date(c), c.ref, cfg)
+
+
+def category_margin_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross margin of every category month by month, and its part in the shop's drop."""
+    c = _ctx(spark, data_dir)
+    daily, first = _full_history(c)
+    shared_work_dir(spark)
+    return mg.category_margin_trend(mg.category_month_totals(daily, c.products, first, c.ref).checkpoint())
+
+
 # -- alerts --------------------------------------------------------------------
 
 def fresh_alerts(c: ShopAnalysis, run_ts: datetime) -> DataFrame:
@@ -319,9 +342,12 @@ def impact_overview_job(spark: SparkSession, data_dir: str, published: TableStor
 
 # -- history ---------------------------------------------------------------------
 
+def _first_sale_date(c: ShopAnalysis) -> date:
+    return c.ledger.agg(F.min("sale_date")).first()[0] or c.ref
+
+
 def _full_history(c: ShopAnalysis) -> tuple[DataFrame, date]:
-    first = c.ledger.agg(F.min("sale_date")).first()[0] or c.ref
-    return c.daily_between(None, c.ref), first
+    return c.daily_between(None, c.ref), _first_sale_date(c)
 
 
 def velocity_alert_history_job(spark: SparkSession, data_dir: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -21,6 +21,7 @@ from stockpulse.functions.ordering import with_position
 from stockpulse.operators import alerts as al
 from stockpulse.operators import forecast as fc
 from stockpulse.operators import inventory as inv
+from stockpulse.operators.purchasing import ORDER_LINE_COLUMNS, supplier_orders
 from stockpulse.plans.analysis_jobs import fresh_alerts, fresh_forecast_rows
 from stockpulse.plans.context import ShopAnalysis
 from stockpulse.session import shared_work_dir
@@ -132,3 +133,17 @@ def stockout_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
         [F.asc("days_until_stockout"), F.desc("estimated_impact"), F.asc("sku")],
     )
     return ranked.select(*WATCHLIST_COLUMNS)
+
+
+def supplier_orders_job(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """A purchase order for each supplier, written as one folder of lines per supplier."""
+    c = ShopAnalysis(spark, data_dir)
+    store = store or default_store(spark, data_dir)
+    key = f"orders-ref{c.ref:%Y%m%d}-{c.version}"
+    if not store.is_committed("supplier_orders", key):
+        lines = supplier_orders(c.position, c.products, c.ref)
+        # folder names have a length limit, so a long supplier id is replaced by its digest
+        folder = F.when(F.length("supplier_id") <= 60, F.col("supplier_id")).otherwise(F.sha2("supplier_id", 256))
+        attempt = store.write_attempt(lines.withColumn("order", folder), "supplier_orders", key, partition_by=["order"])
+        store.commit([("supplier_orders", key, attempt)])
+    return store.read("supplier_orders", key).select(*ORDER_LINE_COLUMNS)

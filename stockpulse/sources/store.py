@@ -38,10 +38,10 @@ class TableStore:
         self.root = root.rstrip("/")
 
     # -- writing ---------------------------------------------------------
-    def write_attempt(self, df: DataFrame, table: str, key: str) -> str:
+    def write_attempt(self, df: DataFrame, table: str, key: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a new attempt folder and return the attempt id."""
         attempt = uuid.uuid4().hex
-        df.write.mode("errorifexists").parquet(self._path(table, key, attempt))
+        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(self._path(table, key, attempt))
         return attempt
 
     def commit(self, entries: list[tuple[str, str, str]], note: str | None = None,
