@@ -95,7 +95,7 @@ def run_analysis(spark: SparkSession, data_dir: str, run_ts: datetime | None = N
                      last_sales=last_sales, published=store if use_published else None)
     run_ts = run_ts or c.default_run_ts()
     key = _version("run", run_ts, c)
-    if not store.is_committed("run_alerts", key):
+    if not store.make_current(["forecasts", "alerts", "run_alerts"], key):
         # this run's alerts are written first; the refreshed table reads that copy
         fresh_attempt = store.write_attempt(fresh_alerts(c, run_ts), "run_alerts", key)
         fresh = store.read_attempt("run_alerts", key, fresh_attempt)

@@ -60,6 +60,19 @@ class TableStore:
         entries = [(name, key, self.write_attempt(df, name, key)) for name, df in tables.items()]
         self.commit(entries, note, covers)
 
+    def make_current(self, tables: list[str], key: str) -> bool:
+        """Let readers of the newest data see the commit ``key`` of these tables; False if there is none.
+
+        A commit that others have followed since is published again, without
+        writing its data anew; the newest commit stays as it is.
+        """
+        found = {t: self._commits(t).get(key) for t in tables}
+        if None in found.values():
+            return False
+        if any(self.latest_attempt(t) != (key, found[t][0]) for t in tables):
+            self.commit([(t, key, found[t][0]) for t in tables])
+        return True
+
     # -- reading ---------------------------------------------------------
     def manifest(self) -> DataFrame:
         try:
