@@ -64,7 +64,7 @@ def find_splitters(sizes: DataFrame, pieces: int, tolerance: float = TOLERANCE)
         inside = sizes if shift == _KEY_BITS else sizes.where(_shifted(shift).isin(list(open_)))
         steps = inside.groupBy(_shifted(finer).alias("step")).agg(F.sum("size"), F.count("*"))
         by_range: dict[int, list[tuple[int, int, int]]] = {}
-        for step, size, rows in sorted(tuple(r) for r in steps.toLocalIterator()):
+        for step, size, rows in sorted(tuple(r) for r in steps.collect()):
             by_range.setdefault(step >> (shift - finer), []).append((step, size, rows))
         next_ranges, next_open = {}, {}
         for at, boundaries in open_.items():
