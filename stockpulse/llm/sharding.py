@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField
+from pyspark.sql.types import IntegerType, LongType, StructField
 
 from stockpulse.llm.batches import with_computed
 from stockpulse.session import shared_work_dir
@@ -27,7 +27,7 @@ PIECE_BYTES = 256 * 1024 * 1024
 ROW_BYTES = 16
 _KEY_BITS = 63
 _TEXT_BITS = 40
-_STEP_BITS = 12
+_HISTOGRAM_BITS = 17  # a histogram has at most 2 ** 17 steps, or twice the open boundaries
 
 
 @dataclass
@@ -48,8 +48,9 @@ def shard_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 def find_splitters(sizes: DataFrame, pieces: int, tolerance: float = TOLERANCE) -> Splitters:
     """Splitters that divide the bytes of ``sizes`` (key, size) into ``pieces`` near-equal parts.
 
-    Each round is one aggregation with at most 4,096 steps for every boundary
-    still open.  Rows with the same key stay together, so only a key that alone
+    Each round is one aggregation.  The more boundaries are still open, the
+    fewer steps each gets, so the driver never holds more than 131,072 steps
+    or two for every boundary.  Rows with the same key stay together, so only a key that alone
     holds more than the tolerance can make a piece uneven.
     """
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
@@ -60,7 +61,7 @@ def find_splitters(sizes: DataFrame, pieces: int, tolerance: float = TOLERANCE)
     ranges = {0: (0, 0)}
     open_ = {0: list(range(len(wanted)))}
     while any(open_.values()):
-        finer = max(0, shift - _STEP_BITS)
+        finer = max(0, shift - max(1, _HISTOGRAM_BITS - (len(open_) - 1).bit_length()))
         inside = sizes if shift == _KEY_BITS else sizes.where(_shifted(shift).isin(list(open_)))
         steps = inside.groupBy(_shifted(finer).alias("step")).agg(F.sum("size"), F.count("*"))
         by_range: dict[int, list[tuple[int, int, int]]] = {}
@@ -110,14 +111,18 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id
     splits = find_splitters(sizes, shards * per_shard, tolerance)
     keys = np.array(splits.keys, dtype=np.int64)
 
+    # rows of the same shard that lie before each piece
+    starts = np.array([rows - splits.rows[i - i % per_shard] for i, rows in enumerate(splits.rows)], dtype=np.int64)
+
     def compute(found: pa.Array) -> list[pa.Array]:
-        return [pa.array(np.searchsorted(keys, found.to_numpy(), side="right"), pa.int32())]
+        piece = np.searchsorted(keys, found.to_numpy(), side="right")
+        return [pa.array(piece, pa.int32()), pa.array(starts[piece], pa.int64())]
 
     packed = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    placed = with_computed(packed, ["key"], compute, [StructField("piece", IntegerType())])
-    starts = [rows - splits.rows[i - i % per_shard] for i, rows in enumerate(splits.rows)] or [0]
-    before = F.element_at(F.array(*(F.lit(s).cast("long") for s in starts)), F.col("piece") + 1)
-    slot = before + F.row_number().over(Window.partitionBy("piece").orderBy("key")) - 1
+    placed = with_computed(
+        packed, ["key"], compute, [StructField("piece", IntegerType()), StructField("before", LongType())]
+    )
+    slot = F.col("before") + F.row_number().over(Window.partitionBy("piece").orderBy("key")) - 1
     added = {"shard": F.floor(F.col("piece") / per_shard).cast("int"), "slot": slot}
     others = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in added]
     return placed.select(*others, *(c.alias(name) for name, c in added.items()))
