@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators.inventory import exceeds_threshold
@@ -12,25 +14,26 @@ def velocity_alert_history(skus: DataFrame, daily: DataFrame, first_day, ref, th
                            window: int = 31) -> DataFrame:
     """Every (sku, day) from ``first_day + window`` to ``ref`` whose sales break the z threshold.
 
-    Each day with sales feeds its own 'actual' and the baselines of the next
-    ``window`` days, so every daily row is expanded ``window + 1`` times and
-    summed per (sku, day): no dense calendar and no per-SKU window, and a SKU
-    with a large share of sales is still spread over its days.  Days that no
-    sale reaches have a zero baseline and so z = 0; they cannot be flagged.
+    Each SKU's daily rows get their baseline from a range window over the
+    ``window`` days before, so a SKU's part of the window sort holds at most
+    its days.  Of the days without sales only those that can be flagged are
+    added: with n days of sales in the baseline, z is beyond the threshold t
+    only if n > window * t^2 / (1 + t^2), so the last sale is a few days ago.
     """
-    k = F.explode(F.sequence(F.lit(0), F.lit(window))).alias("k")
-    spread = daily.join(skus.select("sku"), "sku", "left_semi").select("sku", "sale_date", "units", k)
-    u = F.col("units").cast("long")
-    sums = (
-        spread.withColumn("day", F.date_add("sale_date", F.col("k")))
-        .filter(F.col("day").between(F.date_add(F.lit(first_day), window), F.lit(ref)))
-        .groupBy("sku", "day")
-        .agg(
-            F.sum(F.when(F.col("k") == 0, u)).alias("actual"),
-            F.sum(F.when(F.col("k") > 0, u)).alias("base_sum"),
-            F.sum(F.when(F.col("k") > 0, u * u)).alias("base_sq"),
-        )
-    )
+    t2 = threshold * threshold
+    longest_gap = window - math.floor(window * t2 / (1 + t2))
+    sold = daily.join(skus.select("sku"), "sku", "left_semi").select("sku", "sale_date", F.col("units").cast("long").alias("units"))
+    following = F.lead("sale_date", 1).over(Window.partitionBy("sku").orderBy("sale_date"))
+    free = F.date_diff(F.coalesce(following, F.date_add(F.lit(ref), 1)), "sale_date") - 1
+    days = sold.withColumn("_free", F.least(free, F.lit(longest_gap))).select(
+        "sku", "sale_date", "units", F.explode(F.sequence(F.lit(0), "_free")).alias("_k")
+    ).select("sku", F.date_add("sale_date", F.col("_k")).alias("day"), F.when(F.col("_k") == 0, F.col("units")).otherwise(0).alias("actual"))
+    baseline = Window.partitionBy("sku").orderBy(F.unix_date("day")).rangeBetween(-window, -1)
+    sums = days.select(
+        "sku", "day", "actual",
+        F.sum("actual").over(baseline).alias("base_sum"),
+        F.sum(F.col("actual") * F.col("actual")).over(baseline).alias("base_sq"),
+    ).filter(F.col("day").between(F.date_add(F.lit(first_day), window), F.lit(ref)))
     b = F.coalesce("base_sum", F.lit(0)).cast("decimal(38,0)")
     q = F.coalesce("base_sq", F.lit(0)).cast("decimal(38,0)")
     a = F.coalesce("actual", F.lit(0)).cast("long")
