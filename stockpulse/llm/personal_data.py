@@ -12,7 +12,9 @@ and by well-known forms of keys and passwords.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ MAX_CHARS = 128
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*\Z")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")  # a try inside a run of digits would end as its first did
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # forms of secrets to learn from: access key ids, and long values assigned to telling names
@@ -109,9 +111,8 @@ def _bucket(n: int) -> int:
     return n if n < 4 else 4 + int(np.log2(n / 4) * 3)
 
 
-def candidate_segments(text: str, tokens: list[tuple[int, int]]) -> list[Segment]:
-    """All spans that could be an entity, each with features of the whole span."""
-    segments: list[Segment] = []
+def candidate_segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[Segment]:
+    """All spans that could be an entity, in order of their start, each with features of the whole span."""
     for i, (start, _) in enumerate(tokens):
         if not (text[start].isalnum() or text[start] == "+"):
             continue
@@ -130,7 +131,7 @@ def candidate_segments(text: str, tokens: list[tuple[int, int]]) -> list[Segment
             shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]+", "9", span))
             after = text[end : end + 1]
             mixed = digits > 0 and any(c.isalpha() for c in span)
-            segments.append((i, j + 1, (
+            yield i, j + 1, (
                 "span",
                 ("shape", shape if len(shape) < 16 else "long"),
                 ("digits", _bucket(digits)),
@@ -142,8 +143,7 @@ def candidate_segments(text: str, tokens: list[tuple[int, int]]) -> list[Segment
                 ("right", after if after.strip() else " "),
                 ("word before", words[-1].lower() if words and "=" in before or '"' in before else ""),
                 ("luhn", digits >= 12 and passes_luhn(numbers)),
-            )))
-    return segments
+            )
 
 
 def _labels(text: str) -> list[tuple[int, int, str]]:
@@ -170,7 +170,7 @@ def fit_field(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fit_t
             first = {start: i for i, (start, _) in enumerate(tokens)}
             last = {end: i + 1 for i, (_, end) in enumerate(tokens)}
             truth = {(first[s], last[e], kind) for s, e, kind in known if s in first and e in last}
-            examples.append((len(tokens), candidate_segments(line, tokens), truth))
+            examples.append((len(tokens), list(candidate_segments(line, tokens)), truth))
     model.fit(examples)
     return model
 
@@ -178,11 +178,14 @@ def fit_field(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fit_t
 def find_spans(text: str, model: SemiMarkovField) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
     """Pattern spans, and all spans: those and the model's where they do not overlap a pattern's."""
     base = pattern_spans(text)
+    starts = [start for start, _, _ in base]
+    furthest = list(accumulate((end for _, end, _ in base), max))
     added = []
     for tokens in zones(text):
         for i, j, kind in model.best(len(tokens), candidate_segments(text, tokens)):
             start, end = tokens[i][0], tokens[j - 1][1]
-            if all(end <= s or start >= e for s, e, _ in base):
+            earlier = bisect_left(starts, end)  # spans that start before this one ends
+            if not earlier or furthest[earlier - 1] <= start:
                 added.append((start, end, kind))
     return base, sorted([*base, *added], key=lambda s: (s[0], TYPES.index(s[2])))
 

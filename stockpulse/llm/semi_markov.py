@@ -9,7 +9,7 @@ the best division by dynamic programming.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,19 +32,29 @@ class SemiMarkovField:
                 total += w
         return total
 
-    def best(self, length: int, segments: Sequence[Segment]) -> list[tuple[int, int, str]]:
-        """The highest-scoring set of disjoint typed segments of a sequence of ``length`` tokens."""
-        ending: dict[int, list[tuple[float, int, int]]] = {}
+    def best(self, length: int, segments: Iterable[Segment]) -> list[tuple[int, int, str]]:
+        """The highest-scoring set of disjoint typed segments of a sequence of ``length`` tokens.
+
+        ``segments`` come in order of their start and are read once, so a long
+        sequence never needs all of them in memory.
+        """
+        value, choice = [0.0] * (length + 1), [None] * (length + 1)
+        settled = 0  # the best division up to here is known
+
+        def settle(place: int) -> None:
+            nonlocal settled
+            while settled < place:
+                settled += 1
+                if value[settled - 1] >= value[settled]:
+                    value[settled], choice[settled] = value[settled - 1], None
+
         for start, end, features in segments:
+            settle(start)
             scores = self.score(features)
-            if (top := int(scores.argmax())) >= 0 and scores[top] > 0:
-                ending.setdefault(end, []).append((float(scores[top]), start, top))
-        value, choice = [0.0] * (length + 1), [None] * (length + 1)
-        for end in range(1, length + 1):
-            value[end] = value[end - 1]
-            for score, start, kind in ending.get(end, ()):
-                if value[start] + score > value[end]:
-                    value[end], choice[end] = value[start] + score, (start, end, kind)
+            kind = int(scores.argmax())
+            if scores[kind] > 0 and value[start] + scores[kind] > value[end]:
+                value[end], choice[end] = value[start] + float(scores[kind]), (start, end, kind)
+        settle(length)
         found, at = [], length
         while at > 0:
             if choice[at]:
