@@ -23,6 +23,7 @@ DIMENSIONS = 1024
 FIT_TEXTS = 2_000  # about so many training texts of each language
 UNKNOWN = "und"
 _CHUNK_CHARS = 1_000_000
+_GRAM_BLOCK = 16_384  # trigrams whose vectors are held at a time
 _SCALE = 10_000  # prototypes add whole numbers, so their sum does not depend on the order
 
 
@@ -62,12 +63,17 @@ def text_vectors(texts: list[str | None]) -> np.ndarray:
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lower])[middle - 1]
     pairs, pair = _dense(codes[middle - 1] * len(letters) + codes[middle])
     grams, gram = _dense(pair * len(letters) + codes[middle + 1])
-    counts = np.bincount(owner * len(grams) + gram, minlength=len(texts) * len(grams))
-    counts = counts.reshape(len(texts), len(grams)).astype(np.float32)
     table = np.stack([_letter_vector(int(c)) for c in letters])
+    rotated, twice = np.roll(table, 1, axis=1), np.roll(table, 2, axis=1)
     first, second = np.divmod(pairs[grams // len(letters)], len(letters))
-    bound = np.roll(table, 2, axis=1)[first] * np.roll(table, 1, axis=1)[second] * table[grams % len(letters)]
-    vectors = counts @ bound.astype(np.float32)
+    vectors = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
+    for start in range(0, len(grams), _GRAM_BLOCK):
+        block = slice(start, start + _GRAM_BLOCK)
+        width = len(grams[block])
+        inside = (gram >= start) & (gram < start + width)
+        counts = np.bincount(owner[inside] * width + gram[inside] - start, minlength=len(texts) * width)
+        bound = twice[first[block]] * rotated[second[block]] * table[grams[block] % len(letters)]
+        vectors += counts.reshape(len(texts), width).astype(np.float32) @ bound.astype(np.float32)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
