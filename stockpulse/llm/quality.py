@@ -84,7 +84,8 @@ def fit_neighbourhood(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
     shares = {r[0]: min(1.0, fit_texts / r[1]) for r in known.groupBy(label).count().collect()}
     share = F.when(F.col(label) == 1, F.lit(shares.get(1, 0.0))).otherwise(F.lit(shares.get(0, 0.0)))
     chosen = known.where(F.pmod(F.xxhash64(doc_id, F.lit("fit")), F.lit(1_000_000)) < share * 1_000_000)
-    sample = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id)
+    # an id that very many rows share gives one text, the first in order
+    sample = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id).groupBy(doc_id, label).agg(F.min(text).alias(text))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         found = [term_counts(t.as_py()) for t in texts]
