@@ -18,7 +18,8 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_COPIES = 2
 SEED = 20_240
-_SALTS = 16  # parts of each size class, so that equal documents of one source are ranked by several tasks
+_PARTS = 16  # of each size class, so that equal documents of one source are ranked by several tasks
+_DOCS_PER_PART = 500_000  # one more part for so many documents
 _OFFSET_STEPS = 1 << 20
 
 
@@ -74,7 +75,8 @@ def plan_copies(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: s
         F.xxhash64(doc_id, F.lit(seed)).alias("draw"),
     )
     packed = packed.withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))
-    packed = packed.withColumn("salt", F.pmod("draw", F.lit(_SALTS)).cast("int"))
+    parts_of_class = _PARTS + docs.count() // _DOCS_PER_PART
+    packed = packed.withColumn("salt", F.pmod("draw", F.lit(parts_of_class)).cast("int"))
     part = ["no_source", "source_key", "size_class", "salt"]
 
     parts = packed.groupBy(*part).agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
