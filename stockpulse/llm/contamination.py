@@ -26,7 +26,7 @@ from stockpulse.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 10
 SHARD_WORDS = 2_000_000  # indexed words per training shard, unless one document has more
-ITEM_BLOCK_CHARS = 32_000_000  # item text searched for in one pass
+ITEM_BLOCK_CHARS = 4_000_000  # item text searched for in one pass; its windows take about 100 bytes a character
 _WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 
