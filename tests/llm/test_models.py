@@ -1,12 +1,14 @@
 """Held-out accuracy and odd rows of the learned operators.  Texts and personal data are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 
+from stockpulse.llm import languages
 from stockpulse.llm.languages import drop_unidentified, fit_prototypes, identify_language
 from stockpulse.llm.minhash import add_fingerprints, as_hex, likeness
-from stockpulse.llm.personal_data import _EMAIL, find_personal_data, fit_field, passes_luhn, pattern_spans
+from stockpulse.llm.personal_data import _EMAIL, find_personal_data, find_spans, fit_field, passes_luhn, pattern_spans
 from stockpulse.llm.quality import fit_neighbourhood, score_quality
 from stockpulse.llm.semi_markov import SemiMarkovField
 
@@ -31,6 +33,20 @@ def test_language_of_held_out_texts(spark):
     assert drop_unidentified(docs.limit(0)).count() == 0
 
 
+def test_text_vectors_do_not_depend_on_the_block_size(monkeypatch):
+    rnd = random.Random(7)
+    texts = [_text(rnd, lang) for lang in WORDS] + [None, "", "".join(chr(rnd.randint(0x4E00, 0x9000)) for _ in range(900))]
+    whole = languages.text_vectors(texts)
+    monkeypatch.setattr(languages, "_GRAM_BLOCK", 100)
+    assert (languages.text_vectors(texts) == whole).all()
+
+
+def test_quality_fit_takes_an_id_that_many_rows_share_once(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(500)] + [(2, "OTHER!"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (3, 0), (None, 1)], "doc_id long, quality int")
+    assert sorted(fit_neighbourhood(docs, labels).labels) == [0, 0, 1]
+
+
 def test_quality_of_held_out_texts(spark):
     rnd = random.Random(2)
     good = [(i, _text(rnd, "en").capitalize() + ".", 1) for i in range(0, 200, 2)]
@@ -72,6 +88,24 @@ def test_pattern_spans():
         assert [(s, e) for s, e, k in pattern_spans(text) if k == "email"] == [m.span() for m in _EMAIL.finditer(text)]
 
 
+def test_addresses_in_long_runs_of_digits():
+    plain = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rnd = random.Random(8)
+    for _ in range(3000):
+        text = "".join(rnd.choice("12...x") for _ in range(25))
+        want = [m.span() for m in plain.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [(s, e) for s, e, k in pattern_spans(text) if k == "ip"] == want
+    assert pattern_spans("7" * 300_000 + " 10.0.0.1")[-1] == (300_001, 300_009, "ip")
+
+
+def test_added_spans_keep_clear_of_the_patterns():
+    text = " ".join(f"a{i}@b.org key{i} 10.0.0.{i % 300}" for i in range(400))
+    base, spans = find_spans(text, SemiMarkovField(("x", "secret"), {"span": np.array([0.0, 1.0])}))
+    added = [s for s in spans if s[2] == "secret"]
+    assert added and set(base) <= set(spans)
+    assert all(end <= s or start >= e for start, end, _ in added for s, e, _ in base)
+
+
 def test_field_finds_secrets_that_no_pattern_covers(spark):
     rnd = random.Random(5)
     secret = lambda: "".join(rnd.choice("0123456789abcdef") for _ in range(32))
