@@ -91,12 +91,14 @@ def latest_inventory_stream(spark: SparkSession, landing: str, schema: T.StructT
 
 
 def sale_uploads_stream(spark: SparkSession, landing: str, schema: T.StructType, uploads: DataFrame,
-                        ledger: DataFrame, store: TableStore, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Validate and append sales uploads as their files land, one upload per file.
+                        ledger: DataFrame, store: TableStore, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
+    """Validate and append sales uploads as their files land, every upload whole in one file.
 
     Each micro-batch is checked against the ledger extended by every batch
-    committed before it, so an id first seen in an earlier upload wins; the
-    batch's appended rows and its rejects are committed together, keyed by
+    committed before it, and within a batch the uploads count in their order,
+    so an id first seen in an earlier upload wins.  A batch scans the ledger's
+    ids, so it takes all files that have landed, up to ``files_per_batch``.
+    The batch's appended rows and its rejects are committed together, keyed by
     batch id, so a restart neither loses nor repeats an upload.
     """
     appends = ChangeLog(store, "streamed_ledger_appends")
