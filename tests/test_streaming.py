@@ -42,3 +42,29 @@ def test_daily_units_resume_after_a_stop(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
     again = run()
     assert again.count() == got.count()
+
+
+def test_sale_uploads_landing_together_count_in_their_order_and_resume(spark):
+    # made-up uploads: 5 is earlier than 4, and 6 lands after a stop
+    root = tempfile.mkdtemp(prefix="stream-")
+    uploads = spark.createDataFrame(
+        [(n, "sales", "s.csv", datetime(2025, 1, day), []) for n, day in ((4, 3), (5, 2), (6, 4))], SCHEMAS["upload_files"]
+    )
+    ledger = spark.createDataFrame(_ledger_rows([0], date(2025, 1, 1), datetime(2025, 1, 1)), SCHEMAS["sales_ledger"])
+    landed = {
+        4: [(4, 1, "X", "A", "1", "2", "", "2025-01-02", ""), (4, 2, "T0", "A", "1", "2", "", "2025-01-02", "")],
+        5: [(5, 1, "X", "A", "3", "2", "", "2025-01-02", ""), (5, 2, "", "A", "0", "2", "", "2025-01-02", "")],
+        6: [(6, 1, "X", "A", "9", "2", "", "2025-01-02", ""), (6, 2, "Y", "B", "1", "2", "", "2025-01-02", "")],
+    }
+    schema = spark.createDataFrame([], SCHEMAS["sale_rows"]).schema
+    store = TableStore(spark, f"{root}/store")
+
+    def run(*numbers):
+        for n in numbers:
+            spark.createDataFrame(landed[n], schema).coalesce(1).write.parquet(f"{root}/landing/{n}")
+        rows = jobs.sale_uploads_stream(spark, f"{root}/landing/*", schema, uploads, ledger, store, f"{root}/checkpoint")
+        return sorted((r["upload_id"], r["row_no"], r["transaction_id"], r["quantity"]) for r in rows.collect())
+
+    assert run(4, 5) == [(5, 1, "X", 3)]
+    assert run(6) == run() == [(5, 1, "X", 3), (6, 2, "Y", 1)]
+    assert [(r["upload_id"], r["row_no"]) for r in store.read("streamed_sale_rejects").collect()] == [(5, 2)]
