@@ -20,7 +20,7 @@ from stockpulse.session import shared_work_dir
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are in no recognisable language."""
+    """Drop texts without letters, which are in no language."""
     return drop_unidentified(docs)
 
 

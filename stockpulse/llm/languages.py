@@ -137,19 +137,17 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     return with_computed(docs, [text], compute, fields, keep)
 
 
-def drop_unidentified(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                      min_score: float = 0.0) -> DataFrame:
-    """Keep the documents whose language is recognised, with their columns unchanged.
-
-    Texts without letters go, and so do those whose likeness to the nearest
-    language is not above ``min_score``.  The default only asks for some
-    likeness, as a good text of two words can score 0.06.  Without any labelled
-    document nothing can be recognised and nothing is kept.
+def drop_unidentified(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+    """Keep the documents whose text has a letter, with their columns unchanged.
+
+    Only texts that are ``und`` go.  How near a text is to the learned languages
+    does not matter: one in a language without labelled documents is as good.
     """
-    prototypes = fit_prototypes(docs, doc_id, text, lang)
+    # without labelled documents, all texts with letters count as one unnamed language
+    prototypes = fit_prototypes(docs, doc_id, text, lang) or {"": np.zeros(DIMENSIONS)}
     packed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     found = identify_language(packed, prototypes, keep=["row"])
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") > min_score)).select("row.*")
+    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def held_out(doc_id: str | Column, parts: int, part: int) -> Column:

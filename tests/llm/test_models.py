@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stockpulse.llm import languages
 from stockpulse.llm.languages import drop_unidentified, fit_prototypes, identify_language
@@ -33,6 +34,18 @@ def test_language_of_held_out_texts(spark):
     assert drop_unidentified(docs.limit(0)).count() == 0
 
 
+def test_texts_unlike_the_learned_languages_are_kept(spark):
+    rnd = random.Random(9)
+    rows = [(i, _text(rnd, lang := rnd.choice(list(WORDS))), lang) for i in range(60)]
+    for i in range(60, 260):  # made-up words in Cyrillic and Chinese letters
+        first, last = ((0x430, 0x44F), (0x4E00, 0x9000))[i % 2]
+        rows.append((i, " ".join("".join(chr(rnd.randint(first, last)) for _ in range(5)) for _ in range(100)), None))
+    docs = spark.createDataFrame([*rows, (900, "12 !?", None), (901, None, None)], "doc_id long, text string, lang string")
+    want = {r[0] for r in rows}
+    assert {r["doc_id"] for r in drop_unidentified(docs).collect()} == want
+    assert {r["doc_id"] for r in drop_unidentified(docs.withColumn("lang", F.lit(None).cast("string"))).collect()} == want
+
+
 def test_text_vectors_do_not_depend_on_the_block_size(monkeypatch):
     rnd = random.Random(7)
     texts = [_text(rnd, lang) for lang in WORDS] + [None, "", "".join(chr(rnd.randint(0x4E00, 0x9000)) for _ in range(900))]
