@@ -103,6 +103,21 @@ def test_wide_csv_files_keep_every_column(spark):
     assert (row["c0"], row["c69"], row["absent"]) == ("0", "69", None)
 
 
+@pytest.mark.parametrize("before, header", [
+    ("\n\n", "a,b,c,d"),
+    ("", '"a","b","c","d"'),
+    ("", 'a,"two\nlines",c,d'),
+    ("\n", '"1\n\n2, 3",5" b,"x ""y""\n",d'),
+    ("", '5" a,"b\nc",c,d'),
+])
+def test_csv_headers_after_blank_lines_or_with_line_breaks_keep_every_column(spark, before, header):
+    folder = tempfile.mkdtemp(prefix="header-")
+    for name in ("one", "two"):
+        with open(f"{folder}/{name}.csv", "w", newline="") as out:
+            out.write(f"{before}{header}\n1,2,3,4\n")
+    assert [(r["d"], r["row_no"]) for r in scan_csv_files(spark, folder, ["d"]).collect()] == [("4", 1)] * 2
+
+
 def test_generated_ids_never_equal_given_ones(spark):
     header = ["sku"]
     folder = _shop(
