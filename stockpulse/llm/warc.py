@@ -9,6 +9,7 @@ in its range to their end, wherever that is.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import uuid
 import zlib
@@ -52,6 +53,10 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     )
 
 
+def _digest(sha1: bytes) -> str:
+    return base64.b32encode(sha1).decode()
+
+
 def _record(page_id: int | None, url: str | None, html: str, sha1: str, refers_to: int | None, date: str) -> bytes:
     payload = html.encode()
     block = _HTTP.format(len(payload)).encode() + (payload if refers_to is None else b"")
@@ -60,7 +65,7 @@ def _record(page_id: int | None, url: str | None, html: str, sha1: str, refers_t
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Date: {date}",
-        f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
+        f"WARC-Payload-Digest: sha1:{_digest(bytes.fromhex(sha1))}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
@@ -141,7 +146,11 @@ def _parse(record: bytes) -> tuple:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = block[: int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
-    length = int(re.search(rb"Content-Length: (\d+)", http)[1])
+    if fields["WARC-Type"] == "response":
+        length, digest = len(payload), _digest(hashlib.sha1(payload).digest())
+    else:  # a revisit has no payload of its own
+        length = int(re.search(rb"Content-Length: (\d+)", http)[1])
+        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
 
     def page(name: str) -> int | None:
         digits = fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")
@@ -149,12 +158,15 @@ def _parse(record: bytes) -> tuple:
 
     return (
         page("WARC-Record-ID"), fields["WARC-Type"], fields.get("WARC-Target-URI"), length,
-        fields["WARC-Payload-Digest"].removeprefix("sha1:"), page("WARC-Refers-To"), payload,
+        digest, page("WARC-Refers-To"), payload,
     )
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payloads: bool = True) -> DataFrame:
-    """Read archives (path, bytes) in byte ranges of ``split_bytes``; ``payload`` is null without ``payloads``."""
+    """Read archives (path, bytes) in byte ranges of ``split_bytes``; ``payload`` is null without ``payloads``.
+
+    Length and digest of a response are those of the payload read, and those of a revisit are the record's own.
+    """
     schema = pa.schema([
         ("page_id", pa.int64()), ("record_type", pa.string()), ("url", pa.string()), ("payload_bytes", pa.int64()),
         ("payload_digest", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary()),

@@ -3,9 +3,9 @@
 import hashlib
 import tempfile
 import zlib
-from base64 import b32encode
+from base64 import b32decode, b32encode
 
-from stockpulse.llm.warc import mark_revisits, read_archives, write_archives
+from stockpulse.llm.warc import _parse, _record, mark_revisits, read_archives, write_archives
 
 
 def test_round_trip_in_ranges_of_any_size(spark):
@@ -40,3 +40,13 @@ def test_bytes_that_only_look_like_a_member_are_passed_over(spark):
         out.write(noise + source.read() + noise)
     noisy = spark.createDataFrame([(f"{folder}/noisy.warc.gz", size + 2 * len(noise))], "path string, bytes long")
     assert [r["page_id"] for r in read_archives(noisy, 10).collect()] == [1]
+
+
+def test_length_and_digest_are_those_of_the_payload_read():
+    # made-up damage: the stored page differs from the one that the headers describe
+    sha1 = hashlib.sha1(b"<p>whole</p>").hexdigest()
+    record = _record(1, "u", "<p>whole</p>", sha1, None, "1970-01-01T00:00:00Z")
+    length, digest = _parse(record.replace(b"whole</p>\r\n\r\n", b"cut"))[3:5]
+    assert (length, b32decode(digest)) == (6, hashlib.sha1(b"<p>cut").digest())
+    revisit = _record(2, "u", "<p>whole</p>", sha1, 1, "1970-01-01T00:00:00Z")
+    assert _parse(revisit)[3:5] == (12, b32encode(bytes.fromhex(sha1)).decode())
