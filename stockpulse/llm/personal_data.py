@@ -2,11 +2,13 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed
 patterns, whose matches always count.  A semi-Markov conditional random field
-adds what the patterns miss: it looks at the stretches around digits and ``@``,
-scores every candidate span as a whole (shape, length, mix of letters and
-digits, the words before it) and chooses the best set of disjoint spans.  It
-learns from a bounded sample of the texts themselves, labelled by the patterns
-and by well-known forms of keys and passwords.
+adds what the patterns miss: it looks at the stretches around digits, ``@`` and
+words such as ``password``, scores every candidate span as a whole (shape,
+length, mix of letters and digits, the words before it) and chooses the best set
+of disjoint spans.  An entity may be of any length but has a bounded number of
+tokens.  The field learns from a bounded sample of the texts themselves, drawn
+evenly by type and labelled by the patterns and by well-known forms of keys and
+passwords.
 """
 
 from __future__ import annotations
@@ -14,23 +16,24 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from stockpulse.llm.batches import with_computed
 from stockpulse.llm.semi_markov import Segment, SemiMarkovField
 
 KINDS = ("email", "ip", "card", "phone")
 TYPES = (*KINDS, "secret")
-FIT_TEXTS = 2_000  # about so many texts are searched for examples
-FIT_EXAMPLES = 400
+FIT_TEXTS = 20_000  # about so many texts are searched for examples
+FIT_EXAMPLES = 120  # of each type, and as many without any
 MAX_TOKENS = 14  # of an entity
-MAX_CHARS = 128
+AROUND = 30  # characters looked at on both sides of a trigger
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]*\Z")
@@ -38,9 +41,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")  # a try ins
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # forms of secrets to learn from: access key ids, and long values assigned to telling names
-_SECRET = re.compile(r"\b(AKIA[0-9A-Z]{16})\b|\b(?:password|passwd|token|secret|api_key)\s*[=:]\s*[\"']?([0-9A-Za-z_-]{12,})")
-_TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
-_TRIGGER = re.compile(r"[0-9@]")
+_NAMES = "password|passwd|pwd|token|secret|api_key|apikey"
+_SECRET = re.compile(rf"\b(AKIA[0-9A-Z]{{16}})\b|\b(?:{_NAMES})\s*[=:]\s*[\"']?([0-9A-Za-z_+/-]{{12,}})", re.I)
+# a long run of the characters of keys is one token, so that signs inside a key don't use up an entity's tokens
+_TOKEN = re.compile(r"[0-9A-Za-z_+/-]{24,}|[^\W_]+|[^\w\s]|_")
+_TRIGGER = re.compile(rf"[0-9@]|\b(?:{_NAMES})\b", re.I)
+_TELLING = frozenset([*_NAMES.split("|"), "key"])
+_GAP = re.compile(r"\s")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -87,62 +94,79 @@ def _at_most_255(digits: str) -> bool:
 
 
 def zones(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Token spans of the stretches of a line that hold digits or ``@``, with up to 30 characters around them."""
+    """Token spans of the stretches of a line around triggers.
+
+    A stretch reaches 30 characters beyond its triggers and ends between words,
+    so it never cuts a token.
+    """
     start = end = -1
     for trigger in _TRIGGER.finditer(text):
         at = trigger.start()
-        if end >= 0 and at <= end:
-            end = max(end, min(at + 30, _line_end(text, at)))
-            continue
-        if end >= 0:
-            yield [m.span() for m in _TOKEN.finditer(text, start, end)]
-        start = max(at - 30, text.rfind("\n", 0, at) + 1, end)
-        end = min(at + 30, _line_end(text, at))
+        if at > end:
+            if end >= 0:
+                yield [m.span() for m in _TOKEN.finditer(text, start, end)]
+            start = max(at - AROUND, text.rfind("\n", max(0, at - AROUND), at) + 1, end, 0)
+            while start > max(end, 0) and not text[start - 1].isspace():
+                start -= 1
+        if trigger.end() + AROUND > end:
+            line_end = text.find("\n", trigger.end(), trigger.end() + AROUND)
+            gap = _GAP.search(text, trigger.end() + AROUND) if line_end < 0 else None
+            end = max(end, line_end if line_end >= 0 else gap.start() if gap else len(text))
     if end >= 0:
         yield [m.span() for m in _TOKEN.finditer(text, start, end)]
 
 
-def _line_end(text: str, at: int) -> int:
-    end = text.find("\n", at, at + 31)
-    return len(text) if end < 0 else end
+@lru_cache(maxsize=100_000)
+def _signs(shape: str) -> str:
+    return "".join(sorted(set(re.sub(r"\w", "", shape))))
 
 
+@lru_cache(maxsize=100_000)
 def _bucket(n: int) -> int:
     return n if n < 4 else 4 + int(np.log2(n / 4) * 3)
 
 
+def _token_facts(token: str) -> tuple[str, str, bool, bool]:
+    """Shape, digits, whether there are letters, and whether any is not a capital; of a long token, its first 16 signs of each."""
+    shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]+", "9", token))
+    return shape[:16], re.sub("[^0-9]", "", token), "a" in shape, token != token.upper()
+
+
 def candidate_segments(text: str, tokens: list[tuple[int, int]]) -> Iterator[Segment]:
     """All spans that could be an entity, in order of their start, each with features of the whole span."""
+    facts = [_token_facts(text[start:end]) for start, end in tokens]
     for i, (start, _) in enumerate(tokens):
         if not (text[start].isalnum() or text[start] == "+"):
             continue
         before = text[max(0, start - 16) : start]
-        words = re.findall(r"[^\W\d_]+", before)
+        words = re.findall(r"[^\W\d]+", before)
+        assigned = words[-1].lower() if words and any(sign in before for sign in "=:\"'") else ""
         glued = before[-1:] if before[-1:].strip() else " "
+        shape, numbers, letters, small, at = "", "", False, False, start
         for j in range(i, min(i + MAX_TOKENS, len(tokens))):
-            end = tokens[j][1]
-            if end - start > MAX_CHARS:
-                break
-            span = text[start:end]
-            if not span[-1].isalnum() or not _TRIGGER.search(span):
+            gap = text[at : at + 1] if tokens[j][0] > at else ""
+            at = end = tokens[j][1]
+            shape = (shape + gap + facts[j][0])[:16]
+            if len(numbers) < 64:
+                numbers += facts[j][1][:64]
+            letters, small = letters or facts[j][2], small or facts[j][3]
+            if not text[end - 1].isalnum() or not (numbers or "@" in shape or assigned in _TELLING):
                 continue
-            numbers = re.sub("[^0-9]", "", span)
-            digits = len(numbers)
-            shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]+", "9", span))
             after = text[end : end + 1]
-            mixed = digits > 0 and any(c.isalpha() for c in span)
+            mixed = bool(numbers) and letters
             yield i, j + 1, (
                 "span",
                 ("shape", shape if len(shape) < 16 else "long"),
-                ("digits", _bucket(digits)),
-                ("length", _bucket(len(span))),
-                ("signs", "".join(sorted(set(re.sub(r"\w", "", span))))),
-                ("mixed", mixed, j == i, _bucket(len(span))),
-                ("case", mixed and span.isupper(), j == i),
+                ("digits", _bucket(len(numbers))),
+                ("length", _bucket(end - start)),
+                ("signs", _signs(shape)),
+                ("mixed", mixed, j == i, _bucket(end - start)),
+                ("case", mixed and not small, j == i),
                 ("left", glued),
                 ("right", after if after.strip() else " "),
-                ("word before", words[-1].lower() if words and "=" in before or '"' in before else ""),
-                ("luhn", digits >= 12 and passes_luhn(numbers)),
+                ("word before", assigned),
+                ("letters only", assigned in _TELLING and not numbers, j == i, glued),
+                ("luhn", 12 <= len(numbers) < 64 and passes_luhn(numbers)),
             )
 
 
@@ -153,18 +177,31 @@ def _labels(text: str) -> list[tuple[int, int, str]]:
     return known
 
 
-def fit_field(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fit_texts: int = FIT_TEXTS) -> SemiMarkovField:
-    """Learn the field from up to ``FIT_EXAMPLES`` stretches of about ``fit_texts`` texts, chosen by a hash of the id."""
+def _kind_of_line(lines: pa.Array) -> list[pa.Array]:
+    """The rarest type that a line holds; types are listed from frequent to rare."""
+    kinds = [max((TYPES.index(kind) for _, _, kind in _labels(line.as_py())), default=-1) for line in lines]
+    return [pa.array(kinds, pa.int32())]
+
+
+def fit_field(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fit_texts: int = FIT_TEXTS,
+              fit_examples: int = FIT_EXAMPLES) -> SemiMarkovField:
+    """Learn the field from ``fit_examples`` lines for each type, and as many without any.
+
+    The lines come from about ``fit_texts`` texts, chosen by a hash of the id.
+    A type that these don't hold is not learned; its pattern still counts.
+    """
     model = SemiMarkovField(TYPES)
     rows = docs.count()
     if not rows:
         return model
     share = min(1.0, fit_texts / rows)
     sample = docs.where(F.pmod(F.xxhash64(doc_id, F.lit("fit")), F.lit(1_000_000)) < share * 1_000_000)
-    around = F.regexp_extract_all(text, F.lit(r"[^\n]{0,60}[0-9@][^\n]{0,60}"), F.lit(0))
-    lines = sample.select(F.explode(around).alias("line")).distinct().orderBy(F.xxhash64("line")).limit(FIT_EXAMPLES)
+    around = F.regexp_extract_all(text, F.lit(rf"[^\n]{{0,60}}(?:[0-9@]|(?i:{_NAMES}))[^\n]{{0,60}}"), F.lit(0))
+    lines = sample.select(F.explode(around).alias("line")).distinct()
+    typed = with_computed(lines, ["line"], _kind_of_line, [StructField("kind", IntegerType())])
+    drawn = typed.withColumn("place", F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("line"), "line")))
     examples = []
-    for (line,) in sorted(lines.collect()):
+    for (line,) in sorted(drawn.where(F.col("place") <= fit_examples).select("line").collect()):
         known = _labels(line)
         for tokens in zones(line):
             first = {start: i for i, (start, _) in enumerate(tokens)}

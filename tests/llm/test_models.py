@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from stockpulse.llm import languages
 from stockpulse.llm.languages import drop_unidentified, fit_prototypes, identify_language
 from stockpulse.llm.minhash import add_fingerprints, as_hex, likeness
-from stockpulse.llm.personal_data import _EMAIL, find_personal_data, find_spans, fit_field, passes_luhn, pattern_spans
+from stockpulse.llm.personal_data import _bucket, _EMAIL, find_personal_data, find_spans, fit_field, passes_luhn, pattern_spans
 from stockpulse.llm.quality import fit_neighbourhood, score_quality
 from stockpulse.llm.semi_markov import SemiMarkovField
 
@@ -130,6 +131,49 @@ def test_field_finds_secrets_that_no_pattern_covers(spark):
     assert fit_field(docs.limit(0)).weights == {}
 
 
+def test_any_text_has_spans():
+    model = SemiMarkovField(("x", "secret"), {"span": np.array([0.0, 1.0])})
+    rnd = random.Random(9)
+    for length in [1] * 40 + [30] * 3000:
+        text = "".join(rnd.choice("7@\"'=:+-_. \npasswordé") for _ in range(length))
+        base, spans = find_spans(text, model)
+        assert set(base) <= set(spans) and all(0 <= s < e <= len(text) for s, e, _ in spans)
+    assert find_spans("7", model)[1] == [(0, 1, "secret")]
+
+
+def test_counts_of_all_patterns_match_plain_searches():
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
+    rnd = random.Random(10)
+    for _ in range(3000):
+        text = "".join(rnd.choice("0123456789 -+().x") for _ in range(60))
+        digits = lambda m: "".join(c for c in m[0] if c.isdigit())
+        cards = [m.span() for m in re.finditer(r"[0-9]([ -]?[0-9])+", text) if 14 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        phones = [m.span() for m in re.finditer(r"\+[0-9][ ().0-9-]+[0-9]", text) if 10 <= len(digits(m)) <= 15]
+        found = pattern_spans(text)
+        assert [(s, e) for s, e, k in found if k == "card"] == cards and [(s, e) for s, e, k in found if k == "phone"] == phones
+
+
+def test_long_lines_take_linear_time_and_long_secrets_stay_whole():
+    model = SemiMarkovField(("x", "secret"), {("word before", "token"): np.array([0.0, 1.0]), ("length", _bucket(5000)): np.array([0.0, 1.0])})
+    web_token = ".".join("abcDEF-_" * 200 + "x" * 66 for _ in range(3))  # 5,000 characters, only letters and signs
+    text = "7 words " * 3_000 + "long " * 400_000 + f"token: {web_token}"
+    started = time.monotonic()
+    assert find_spans(text, model)[1] == [(len(text) - len(web_token), len(text), "secret")]
+    assert time.monotonic() - started < 30
+
+
+def test_rare_passwords_of_letters_are_learned(spark):
+    rnd = random.Random(11)
+    word = lambda n: "".join(rnd.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    rows = [(i, f"item {i} costs {rnd.randint(1, 99)} or {_text(rnd, 'en', 8)}") for i in range(5000)]
+    rows = [(i, t + (f" password = {word(14)}" if i % 100 == 0 else "")) for i, t in rows]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in find_personal_data(docs.where("doc_id >= 4000"), fit_field(docs.where("doc_id < 4000"))).collect()}
+    right = [len(found[i]["spans"]) == (i % 100 == 0) for i in found]
+    caught = [[rows[i][1][s["start"] : s["end"]] for s in found[i]["spans"]] == [rows[i][1].split()[-1]] for i in range(4000, 5000, 100)]
+    assert np.mean(right) > 0.99 and np.mean(caught) == 1
+
+
 def test_best_division_equals_trying_all():
     rng = np.random.default_rng(6)
     for _ in range(30):
