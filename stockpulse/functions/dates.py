@@ -25,7 +25,8 @@ def _ymd(year: Column, month: Column, day: Column) -> Column:
 def with_parsed_date(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: the date that the cell ``source`` holds, in any common export style.
 
-    Everything from the first space or 'T' is dropped (times).  A
+    Everything from the first space, or from a 'T' right after a digit, is
+    dropped (times).  A
     ``yyyy-mm-dd`` prefix is read as such; ``d-MMM-yyyy`` takes an English
     month abbreviation in any case.  Otherwise the text must be three whole
     numbers a, b, c separated by '/', '-' or '.': a > 31 means year, month,
@@ -38,7 +39,7 @@ def with_parsed_date(df: DataFrame, source: str, target: str) -> DataFrame:
     """
     head = "_d_head"
     parts = "_d_parts"
-    staged = df.withColumn(head, F.regexp_extract(trim_cell(F.col(source)), r"^[^ T]*", 0)).withColumn(
+    staged = df.withColumn(head, F.regexp_extract(trim_cell(F.col(source)), r"^(?:(?<![0-9])T|[^ T])*", 0)).withColumn(
         parts, F.split(F.col(head), "[/.-]")
     )
     p = [F.get(F.col(parts), i) for i in range(3)]
