@@ -65,7 +65,7 @@ class ShopAnalysis:
         parts = [files_version(self.spark, self.data_dir, names), repr(self.cfg), str(self.as_of)]
         parts += [content_version(df) for df in (self.daily_table, self.last_sales) if df is not None]
         if (store := self.tables.store) is not None:
-            inputs = ["product_catalog", "stock_snapshots", "stub_products", "ledger_appends"]
+            inputs = ["product_catalog", "stock_snapshots", "stub_products", "ledger_appends", "sales_ledger", "loaded_sales"]
             parts += [str(store.latest_attempt(name)) for name in inputs]
         return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 

@@ -15,18 +15,19 @@ from stockpulse.plans.context import utc_today
 from stockpulse.plans.publish import default_store
 from stockpulse.session import shared_work_dir
 from stockpulse.sources.store import TableStore
-from stockpulse.sources.tables import ShopTables, files_version
+from stockpulse.sources.tables import ShopTables, dataset_tables, files_version
 
 FORMATS = ["supermarket", "online_retail", "sales_only"]
 
 
 class ExportBatch:
-    """The combined uploads of one data folder, with cells located and typed once."""
+    """The combined uploads of one data folder, or one of them, with cells located and typed once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, today: date | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, today: date | None = None, upload_id: int | None = None):
         self.spark = spark
         self.tables = ShopTables(spark, data_dir)
         self._today = today
+        self.upload_id = upload_id
         self._kept: dict[str, DataFrame] = {}
 
     @property
@@ -37,12 +38,16 @@ class ExportBatch:
 
     @cached_property
     def layouts(self) -> DataFrame:
-        return ex.detect_layouts(self.tables.upload_files, self.tables.export_lines)
+        chosen = F.lit(True) if self.upload_id is None else F.col("upload_id") == self.upload_id
+        return ex.detect_layouts(self.tables.upload_files.filter(chosen), self.tables.export_lines.filter(chosen))
 
     @cached_property
     def cells(self) -> DataFrame:
         shared_work_dir(self.spark)
-        return ex.export_cells(self.layouts, self.tables.export_lines).checkpoint(eager=True)
+        lines = self.tables.export_lines
+        if self.upload_id is not None:
+            lines = lines.filter(F.col("upload_id") == self.upload_id)
+        return ex.export_cells(self.layouts, lines).checkpoint(eager=True)
 
     def kept(self, fmt: str) -> DataFrame:
         """The lines of one layout that count as sales; other layouts are not computed."""
@@ -170,51 +175,36 @@ def load_combined_upload_job(spark: SparkSession, data_dir: str, today: date | N
     """Replace the dataset with the newest loadable combined export; returns its sales.
 
     An upload qualifies when its layout is recognised and its split yields at
-    least one product and one sale; the newest by (uploaded_at, upload_id)
-    wins.  Its products, estimated stock and sales are published as the new
-    dataset with empty forecasts and alerts, together with a load report
-    (format and counts before ids collapse).  Nothing qualifies: no rows, and
-    only the layout errors are published.
+    least one product and one sale.  Uploads are tried from the newest by
+    (uploaded_at, upload_id), and only those tried are split.  The products,
+    estimated stock and sales of the first that qualifies are published as the
+    shop's dataset with empty forecasts and alerts, together with a load report
+    (format and counts before ids collapse).  Jobs that read published tables
+    then start from it.  Nothing qualifies: no rows, and only the layout errors
+    are published.
     """
-    b = ExportBatch(spark, data_dir, today)
+    every = ExportBatch(spark, data_dir, today)
     store = store or default_store(spark, data_dir)
-    products, sales = b.all_products(), b.all_sales()
-    has_products = products.select("upload_id").distinct()
-    has_sales = sales.select("upload_id").distinct()
-    candidates = (
-        b.layouts.filter(F.col("format").isNotNull())
-        .join(has_products, "upload_id", "left_semi")
-        .join(has_sales, "upload_id", "left_semi")
-        .orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
-        .limit(1)
-        .collect()
-    )
-    if not candidates:
-        errors = f"combined-none-{files_version(spark, data_dir, ['upload_files', 'export_lines'])}"
-        if not store.is_committed("combined_layout_errors", errors):
-            store.publish({"combined_layout_errors": export_layout_errors(b.layouts)}, errors)
-        return sales.limit(0)
-    chosen = candidates[0]["upload_id"]
-    key = f"combined-{chosen}-{b.today:%Y%m%d}-{files_version(spark, data_dir, ['upload_files', 'export_lines'])}"
-    if not store.is_committed("combined_sales", key):
-        chosen_products = products.filter(F.col("upload_id") == chosen).drop("format")
-        chosen_stock = b.inventory().filter(F.col("upload_id") == chosen)
-        report = combine_one_row(
-            chosen_products.agg(F.count(F.lit(1)).alias("products")),
-            chosen_stock.agg(F.count(F.lit(1)).alias("inventory")),
-            b.all_kept().filter(F.col("upload_id") == chosen).agg(F.count(F.lit(1)).alias("sales_before_dedup")),
-        ).select(F.lit(chosen).alias("upload_id"), F.lit(candidates[0]["format"]).alias("format"), "*")
-        t = b.tables
-        store.publish(
-            {
-                "combined_products": chosen_products,
-                "combined_inventory": chosen_stock,
-                "combined_sales": sales.filter(F.col("upload_id") == chosen),
-                "combined_forecasts": t.stored_forecasts.limit(0),
-                "combined_alerts": t.alert_log.limit(0),
-                "combined_load_report": report,
-                "combined_layout_errors": export_layout_errors(b.layouts),
-            },
-            key,
-        )
-    return store.read("combined_sales", key).select(*ex.SALE_OUT)
+    version = files_version(spark, data_dir, ["upload_files", "export_lines"])
+    newest_first = every.layouts.filter(F.col("format").isNotNull()).orderBy(F.desc("uploaded_at"), F.desc("upload_id"))
+    for upload_id, fmt in newest_first.select("upload_id", "format").toLocalIterator():
+        b = ExportBatch(spark, data_dir, every.today, upload_id)
+        products, sales = b.products(fmt), b.sales(fmt)
+        if products.isEmpty() or sales.isEmpty():
+            continue
+        key = f"combined-{upload_id}-{b.today:%Y%m%d}-{version}"
+        stock = b.inventory()
+        dataset = dataset_tables(b.tables, products, stock, sales)
+        if not store.make_current(list(dataset), key):
+            report = combine_one_row(
+                products.agg(F.count(F.lit(1)).alias("products")),
+                stock.agg(F.count(F.lit(1)).alias("inventory")),
+                b.kept(fmt).agg(F.count(F.lit(1)).alias("sales_before_dedup")),
+            ).select(F.lit(upload_id).alias("upload_id"), F.lit(fmt).alias("format"), "*")
+            errors = export_layout_errors(every.layouts)
+            store.publish(dataset | {"combined_load_report": report, "combined_layout_errors": errors}, key)
+        return store.read("sales_ledger", key).select(*ex.SALE_OUT)
+    errors = f"combined-none-{version}"
+    if not store.is_committed("combined_layout_errors", errors):
+        store.publish({"combined_layout_errors": export_layout_errors(every.layouts)}, errors)
+    return every.all_sales().limit(0)

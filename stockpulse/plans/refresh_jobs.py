@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators import ingest as ig
+from stockpulse.operators.ledger import resolve_reference_date
+from stockpulse.plans.context import utc_today
 from stockpulse.plans.ingest_jobs import UploadBatch
 from stockpulse.plans.publish import default_store, run_analysis
 from stockpulse.sources.csv_files import scan_csv_files
 from stockpulse.sources.store import TableStore
-from stockpulse.sources.tables import PRODUCT_COLUMNS, SALE_COLUMNS, STOCK_COLUMNS, ShopTables, content_version
+from stockpulse.sources.tables import PRODUCT_COLUMNS, SALE_COLUMNS, STOCK_COLUMNS, ShopTables
 
 CSV_COLUMNS = {"products": PRODUCT_COLUMNS, "inventory": STOCK_COLUMNS, "sales": SALE_COLUMNS}
-LOADED_TABLES = ["product_catalog", "stub_products", "stock_snapshots", "ledger_appends", "upload_rejects"]
 
 
 def read_csv_uploads(spark: SparkSession, csv_folder: str) -> dict[str, DataFrame]:
@@ -31,27 +34,38 @@ def read_csv_uploads(spark: SparkSession, csv_folder: str) -> dict[str, DataFram
 
 def load_csv_uploads(spark: SparkSession, data_dir: str, csv_folder: str, store: TableStore,
                      today: date | None = None) -> None:
-    """Validate the upload files and publish catalogue, stock, new sales and rejects as one commit.
+    """Add upload files to the shop's tables: catalogue, stock, new sales and rejects are published as one commit.
 
-    Files are taken in the order of their upload times in ``upload_files``,
-    wherever they lie.  Loading the same files into the same tables again
-    changes nothing.
+    The first load starts from the tables in ``data_dir``, each later one from
+    what the loads before it left in ``store``.  A commit names the uploads it
+    holds, and these are skipped from then on: loading a file again changes
+    nothing.  Within a load, files count in the order of their upload times in
+    ``upload_files``.  Loads in that order give the same tables as one load of
+    all files.
     """
-    b = UploadBatch(spark, data_dir, today, rows=read_csv_uploads(spark, csv_folder))
+    known = {i for _, covers in store.commits_since("loaded_sales", "sales_ledger").values() for i in covers or []}
+    rows = {kind: df.filter(~F.col("upload_id").isin(*known)) if known else df
+            for kind, df in read_csv_uploads(spark, csv_folder).items()}
+    today = today or resolve_reference_date(ShopTables(spark, data_dir).sales_ledger, utc_today())
+    b = UploadBatch(spark, data_dir, today, rows=rows, published=store)
     checked = b.checked()
-    valid = {kind: rows.filter(F.col("reason").isNull()) for kind, rows in checked.items()}
-    key = "-".join([b.fingerprint(["csv"]), f"{b.today:%Y%m%d}", *[content_version(rows)[:12] for rows in checked.values()]])
-    if store.make_current(LOADED_TABLES, key):
+    ids = reduce(DataFrame.union, [df.select("upload_id") for df in checked.values()]).distinct()
+    new = sorted(r["upload_id"] for r in ids.collect())
+    if not new:
         return
+    valid = {kind: df.filter(F.col("reason").isNull()) for kind, df in checked.items()}
+    # every id generated here gets its hash, so that an id given in a later file cannot equal it
+    sales = ig.sales_to_append(b.tables.sales_ledger, valid["sales"], valid["sales"].select("transaction_id"))
     store.publish(
         {
             "product_catalog": ig.merge_products(b.tables.product_catalog, valid["products"]),
             "stub_products": b.stubs(),
             "stock_snapshots": ig.merge_stock(b.tables.stock_snapshots, valid["inventory"]),
-            "ledger_appends": ig.sales_to_append(b.tables.sales_ledger, valid["sales"]),
+            "loaded_sales": sales,
             "upload_rejects": ig.rejects(checked),
         },
-        key,
+        f"load-{new[0]}-{uuid.uuid4().hex[:12]}",
+        covers=new,
     )
 
 
@@ -62,7 +76,7 @@ def refreshed_shop_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 def refresh_shop(spark: SparkSession, data_dir: str, csv_folder: str, run_ts: datetime | None = None,
                  today: date | None = None, store: TableStore | None = None) -> DataFrame:
-    """Load all upload files, rerun the analysis on the loaded tables and list its alerts by product name."""
+    """Add the upload files to what earlier loads left, rerun the analysis on the loaded tables and list its alerts by product name."""
     store = store or refreshed_shop_store(spark, data_dir)
     load_csv_uploads(spark, data_dir, csv_folder, store, today)
     alerts = run_analysis(spark, data_dir, run_ts, store=store, use_published=True)

@@ -22,7 +22,7 @@ stock AS (
   FROM stock_rows r JOIN upload_files f ON f.upload_id = r.upload_id AND f.kind = 'inventory'
 ), stock_typed AS (
   SELECT s.*, CASE WHEN c_stock IS NOT NULL AND (c_stock = '' OR regexp_matches(c_stock, '^[+-]?([0-9]+(\.0*)?|\.0+)$')) THEN (CASE WHEN c_stock = '' THEN 0 WHEN regexp_matches(c_stock, '^[+-]?([0-9]+(\.0*)?|\.0+)$') THEN coalesce(TRY_CAST(nullif(nullif(nullif(regexp_extract(c_stock, '^([+-]?[0-9]*)', 1), ''), '+'), '-') AS HUGEINT), 0) END) END AS stock_value,
-         CASE WHEN (c_date IS NULL OR c_date = '') THEN ref.today ELSE (CASE WHEN regexp_matches(regexp_extract(c_date, '^[^ T]*', 0), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(substr(regexp_extract(c_date, '^[^ T]*', 0), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_matches(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$') THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT) BETWEEN 1 AND 9999 AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))) BETWEEN 1 AND 12 AND TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT), list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))), TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT)), '%Y-%m-%d')::DATE END) WHEN regexp_matches(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$') THEN (CASE WHEN (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END) BETWEEN 1 AND 9999 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END) BETWEEN 1 AND 12 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END)), '%Y-%m-%d')::DATE END) END) END AS snap
+         CASE WHEN (c_date IS NULL OR c_date = '') THEN ref.today ELSE (CASE WHEN regexp_matches(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(substr(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_matches(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$') THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT) BETWEEN 1 AND 9999 AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))) BETWEEN 1 AND 12 AND TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT), list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))), TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT)), '%Y-%m-%d')::DATE END) WHEN regexp_matches(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$') THEN (CASE WHEN (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END) BETWEEN 1 AND 9999 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END) BETWEEN 1 AND 12 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END)), '%Y-%m-%d')::DATE END) END) END AS snap
   FROM stock s CROSS JOIN ref
 ), stock_checked AS (
   SELECT *, NOT ((sku IS NULL OR sku = '') OR stock_value IS NULL OR stock_value < 0 OR stock_value > 2147483647 OR snap IS NULL) AS ok
@@ -36,7 +36,7 @@ stock AS (
   SELECT *, CASE WHEN c_qty IS NOT NULL AND (c_qty = '' OR regexp_matches(c_qty, '^[+-]?([0-9]+(\.0*)?|\.0+)$')) THEN (CASE WHEN c_qty = '' THEN 0 WHEN regexp_matches(c_qty, '^[+-]?([0-9]+(\.0*)?|\.0+)$') THEN coalesce(TRY_CAST(nullif(nullif(nullif(regexp_extract(c_qty, '^([+-]?[0-9]*)', 1), ''), '+'), '-') AS HUGEINT), 0) END) END AS qty,
          (CASE WHEN c_price = '' THEN 0::DECIMAL(38,10) WHEN regexp_matches(c_price, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(c_price AS DECIMAL(38,10)) END) AS price,
          CASE WHEN c_total IS NOT NULL THEN (CASE WHEN c_total = '' THEN 0::DECIMAL(38,10) WHEN regexp_matches(c_total, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN TRY_CAST(c_total AS DECIMAL(38,10)) END) END AS total_cell,
-         (CASE WHEN regexp_matches(regexp_extract(c_date, '^[^ T]*', 0), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(substr(regexp_extract(c_date, '^[^ T]*', 0), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_matches(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$') THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT) BETWEEN 1 AND 9999 AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))) BETWEEN 1 AND 12 AND TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT), list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))), TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT)), '%Y-%m-%d')::DATE END) WHEN regexp_matches(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$') THEN (CASE WHEN (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END) BETWEEN 1 AND 9999 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END) BETWEEN 1 AND 12 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(c_date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END)), '%Y-%m-%d')::DATE END) END) AS sold_on
+         (CASE WHEN regexp_matches(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(substr(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_matches(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$') THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT) BETWEEN 1 AND 9999 AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))) BETWEEN 1 AND 12 AND TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT), list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))), TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT)), '%Y-%m-%d')::DATE END) WHEN regexp_matches(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$') THEN (CASE WHEN (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END) BETWEEN 1 AND 9999 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END) BETWEEN 1 AND 12 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(c_date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END)), '%Y-%m-%d')::DATE END) END) AS sold_on
   FROM sales
 ), sales_valued AS (
   SELECT *, CASE WHEN total_cell IS NOT NULL AND total_cell <> 0 THEN round(total_cell, 2)

@@ -10,7 +10,7 @@ layouts AS (
 ), cells AS (
   SELECT l.upload_id, y.uploaded_at, y.format, l.row_no, regexp_replace(l.fields[y.pos_code], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS code, regexp_replace(l.fields[y.pos_cogs], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS cogs, regexp_replace(l.fields[y.pos_date], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS date, regexp_replace(l.fields[y.pos_desc], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS "desc", regexp_replace(l.fields[y.pos_invoice], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS invoice, regexp_replace(l.fields[y.pos_line], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS line, regexp_replace(l.fields[y.pos_payment], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS payment, regexp_replace(l.fields[y.pos_price], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS price, regexp_replace(l.fields[y.pos_qty], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS qty, regexp_replace(l.fields[y.pos_sku], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS sku, regexp_replace(l.fields[y.pos_total], '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g') AS total
   FROM export_lines l JOIN layouts y ON y.upload_id = l.upload_id AND y.format IS NOT NULL
-), parsed AS (SELECT *, (CASE WHEN regexp_matches(regexp_extract(date, '^[^ T]*', 0), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(substr(regexp_extract(date, '^[^ T]*', 0), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_matches(regexp_extract(date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$') THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT) BETWEEN 1 AND 9999 AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))) BETWEEN 1 AND 12 AND TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT), list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))), TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT)), '%Y-%m-%d')::DATE END) WHEN regexp_matches(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$') THEN (CASE WHEN (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END) BETWEEN 1 AND 9999 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END) BETWEEN 1 AND 12 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_extract(date, '^[^ T]*', 0), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END)), '%Y-%m-%d')::DATE END) END) AS sale_date FROM cells), typed AS (
+), parsed AS (SELECT *, (CASE WHEN regexp_matches(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(substr(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), 1, 10), '%Y-%m-%d')::DATE WHEN regexp_matches(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$') THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT) BETWEEN 1 AND 9999 AND list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))) BETWEEN 1 AND 12 AND TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 3) AS BIGINT), list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 2))), TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$', 1) AS BIGINT)), '%Y-%m-%d')::DATE END) WHEN regexp_matches(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$') THEN (CASE WHEN (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END) BETWEEN 1 AND 9999 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END) BETWEEN 1 AND 12 AND (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END) BETWEEN 1 AND 31 THEN try_strptime(printf('%04d-%02d-%02d', (CASE WHEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) < 100 THEN (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) + 2000 ELSE (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) END) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) END), (CASE WHEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 1) AS BIGINT) > 31 THEN TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 3) AS BIGINT) ELSE TRY_CAST(regexp_extract(regexp_replace(date, '(?s) .*|([0-9])T.*', '\1'), '^([0-9]+)[/.-]([0-9]+)[/.-]([0-9]+)$', 2) AS BIGINT) END)), '%Y-%m-%d')::DATE END) END) AS sale_date FROM cells), typed AS (
   SELECT *, TRY_CAST(nullif(regexp_extract(price, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?', 0), '') AS DECIMAL(38,10)) AS p, TRY_CAST(nullif(regexp_extract(qty, '^[+-]?[0-9]+', 0), '') AS BIGINT) AS q, TRY_CAST(nullif(regexp_extract(total, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?', 0), '') AS DECIMAL(38,10)) AS tot, TRY_CAST(nullif(regexp_extract(cogs, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?', 0), '') AS DECIMAL(38,10)) AS cg FROM parsed
 ), sm_rows AS (
   SELECT *, regexp_replace(regexp_replace(lower(regexp_replace(line, '^[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+|[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+$', '', 'g')), '[\t\n\x0B\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+', '-', 'g'), '[^a-z0-9-]', '', 'g') || '-' || replace(round(p, 2)::DECIMAL(20,2)::VARCHAR, '.', '_') AS sku2 FROM typed WHERE format = 'supermarket' AND NOT (line IS NULL OR line = '') AND p > 0

@@ -26,8 +26,7 @@ def shared_work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="stockpulse-work-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)  # the setting itself is fixed once a session runs
     return folder
 
 

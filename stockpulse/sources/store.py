@@ -104,6 +104,17 @@ class TableStore:
         """Every id listed as covered by a commit of the table."""
         return {i for _, covers in self._commits(table).values() for i in (covers or [])}
 
+    def commits_since(self, table: str, marker: str) -> dict[str, tuple]:
+        """key -> (attempt, covers) of the table's commits after the newest commit of the table ``marker``."""
+        rows = self.manifest().filter(F.col("table").isin(table, marker)).collect()
+        start = max((r["committed_at"] for r in rows if r["table"] == marker), default=datetime.min)
+        return {r["key"]: (r["attempt"], r["covers"]) for r in rows if r["table"] == table and r["committed_at"] > start}
+
+    def read_since(self, table: str, marker: str) -> DataFrame | None:
+        """The data of all the table's commits after the newest commit of ``marker``."""
+        paths = [self._path(table, key, attempt) for key, (attempt, _) in sorted(self.commits_since(table, marker).items())]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def is_committed(self, table: str, key: str) -> bool:
         return key in self._commits(table)
 

@@ -82,11 +82,25 @@ PUBLISHED_AS = {
 }
 
 
+def dataset_tables(tables: ShopTables, products: DataFrame, stock: DataFrame, sales: DataFrame) -> dict[str, DataFrame]:
+    """What to publish, as one commit, for a dataset to replace the shop's: later readers see only this."""
+    return {
+        "product_catalog": products,
+        "stub_products": products.limit(0),
+        "stock_snapshots": stock,
+        "sales_ledger": sales,
+        "ledger_appends": sales.limit(0),
+        "forecasts": tables.stored_forecasts.limit(0),
+        "alerts": tables.alert_log.limit(0),
+    }
+
+
 class ShopTables:
     """Lazy access to the tables of one data folder.
 
     With a ``store``, a table that jobs have published there is read in its
-    newest published state, and the ledger includes the published sales.
+    newest published state.  The ledger is the folder's, or that of the last
+    dataset to replace it (see ``dataset_tables``), with all sales loaded since.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None):
@@ -101,11 +115,17 @@ class ShopTables:
         if self.store is None:
             return table
         if name == "sales_ledger":
-            added = self.store.latest("ledger_appends")
-            return table if added is None else table.unionByName(added.select(*SALE_COLUMNS), allowMissingColumns=True)
+            replaced = self.store.latest("sales_ledger")
+            parts = [replaced, self.store.latest("ledger_appends"), self.store.read_since("loaded_sales", "sales_ledger")]
+            ledger = table if replaced is None else table.limit(0)
+            for part in parts:
+                if part is not None:
+                    ledger = ledger.unionByName(part.select(*SALE_COLUMNS), allowMissingColumns=True)
+            return ledger
         published = self.store.latest(PUBLISHED_AS[name]) if name in PUBLISHED_AS else None
         if published is None:
             return table
+        published = published.select(*(c for c in TABLE_COLUMNS[name] if c in published.columns))
         if name == "product_catalog" and (stubs := self.store.latest("stub_products")) is not None:
             # products that stock or sales files mentioned before anybody catalogued them
             published = published.unionByName(stubs.join(published, "sku", "left_anti").select(*published.columns))

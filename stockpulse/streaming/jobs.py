@@ -9,7 +9,7 @@ trigger runs continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,11 @@ def latest_inventory_stream(spark: SparkSession, landing: str, schema: T.StructT
     return current
 
 
+def _has_generated_id() -> Column:
+    own = ig.generated_transaction_id(F.col("upload_id"), F.col("row_no"))
+    return (F.col("transaction_id") == own) | F.startswith("transaction_id", F.concat(own, F.lit("-")))
+
+
 def sale_uploads_stream(spark: SparkSession, landing: str, schema: T.StructType, uploads: DataFrame,
                         ledger: DataFrame, store: TableStore, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Validate and append sales uploads as their files land, every upload whole in one file.
@@ -113,7 +118,8 @@ def sale_uploads_stream(spark: SparkSession, landing: str, schema: T.StructType,
         earlier = appends.all_rows()
         known = ledger.select("transaction_id")
         if earlier is not None:
-            known = known.unionByName(earlier.select("transaction_id"))
+            # an id generated for an earlier sale does not hold back a sale that brings the same id
+            known = known.unionByName(earlier.filter(~_has_generated_id()).select("transaction_id"))
         valid = checked.filter(F.col("reason").isNull())
         store.publish(
             {appends.table: ig.sales_to_append(known, valid), rejected: ig.rejects({"sales": checked})},
@@ -128,4 +134,10 @@ def sale_uploads_stream(spark: SparkSession, landing: str, schema: T.StructType,
         return spark.createDataFrame([], "upload_id bigint, row_no int, transaction_id string, sku string, "
                                      "quantity int, unit_price decimal(10,2), total_amount decimal(10,2), "
                                      "sale_date date, channel string")
-    return out.select(*ig.APPEND_COLUMNS)
+    # which ids are taken is known only now, after all batches
+    generated = out.filter(_has_generated_id()).withColumn(
+        "transaction_id", ig.generated_transaction_id(F.col("upload_id"), F.col("row_no")))
+    given = out.filter(~_has_generated_id())
+    taken = given.select("transaction_id").unionByName(ledger.select("transaction_id"))
+    separate = ig.with_separate_generated_ids(generated, taken)
+    return given.select(*ig.APPEND_COLUMNS).unionByName(separate.select(*ig.APPEND_COLUMNS))
