@@ -196,8 +196,9 @@ def fit_field(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", fit_t
         return model
     share = min(1.0, fit_texts / rows)
     sample = docs.where(F.pmod(F.xxhash64(doc_id, F.lit("fit")), F.lit(1_000_000)) < share * 1_000_000)
-    around = F.regexp_extract_all(text, F.lit(rf"[^\n]{{0,60}}(?:[0-9@]|(?i:{_NAMES}))[^\n]{{0,60}}"), F.lit(0))
-    lines = sample.select(F.explode(around).alias("line")).distinct()
+    # lines are cut into pieces before the triggers are looked for: one pattern for both would try every place many times
+    pieces = F.regexp_extract_all(text, F.lit(r"[^\n]{1,120}(?!\S)"), F.lit(0))
+    lines = sample.select(F.explode(pieces).alias("line")).where(F.rlike("line", F.lit(rf"[0-9@]|(?i:{_NAMES})"))).distinct()
     typed = with_computed(lines, ["line"], _kind_of_line, [StructField("kind", IntegerType())])
     drawn = typed.withColumn("place", F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("line"), "line")))
     examples = []
