@@ -21,6 +21,7 @@ from stockpulse.operators import margins as mg
 from stockpulse.operators import revenue as rv
 from stockpulse.operators.ledger import clean_sales_ledger, dataset_summary, reference_date
 from stockpulse.operators.series import mtd_revenue_series, sku_daily_series
+from stockpulse.operators.outlook import DAYS_READ, demand_outlook
 from stockpulse.plans.context import ShopAnalysis, utc_today
 from stockpulse.session import shared_work_dir
 from stockpulse.sources.store import TableStore
@@ -105,6 +106,13 @@ def forecast_lookup_job(spark: SparkSession, data_dir: str, published: TableStor
     return fc.forecast_lookup(_ctx(spark, data_dir, published=published).tables.stored_forecasts)
 
 
+def demand_outlook_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units every SKU will sell in the next 30 days, with a range that held in the past, also as it was given then."""
+    c = _ctx(spark, data_dir)
+    shared_work_dir(spark)
+    return demand_outlook(c.products, c.daily_between(c.ref - timedelta(days=DAYS_READ), c.ref), c.ref)
+
+
 def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band coverage and absolute error of the baseline over 12 weekly origins."""
     c = _ctx(spark, data_dir)
