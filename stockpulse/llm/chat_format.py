@@ -51,7 +51,9 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history_turns:
                          history_tokens: int = HISTORY_TOKENS, target_role: str = "assistant") -> DataFrame:
     """Return windows (conv_id, window, text, repeated_turns, loss_spans) of ``turns`` (conv_id, turn, role, text).
 
-    ``window`` orders a conversation's windows.  The first ``repeated_turns``
+    ``window`` orders a conversation's windows: it holds the block of turns and
+    the place in it, as turns without a number can fill any number of windows.
+    The first ``repeated_turns``
     turns of a window stand in an earlier one too.  ``loss_spans`` are the
     places (start from 0, length, in code points) of new texts by
     ``target_role``.  A window keeps to the budget unless a single turn exceeds
@@ -95,10 +97,12 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history_turns:
         "*", F.posexplode("starts").alias("number", "start")
     )
     end = F.coalesce(F.get("starts", F.col("number") + 1), F.size("new") + 1)
-    before = F.concat("earlier", F.slice("new", F.lit(1), F.col("start") - 1))
+    # only as many earlier turns as the history can take: a block may have thousands
+    near = F.least(F.col("start") - 1, F.lit(history_turns))
+    before = F.concat("earlier", F.slice("new", F.col("start") - near, near))
     windows = windows.select(
         "conv_id",
-        (F.col("block") * BLOCK_TURNS + F.col("number")).alias("window"),
+        F.struct("block", "number").alias("window"),
         "system",
         _history(before, history_turns, history_tokens).alias("history"),
         F.slice("new", F.col("start"), end - F.col("start")).alias("fresh"),

@@ -42,5 +42,12 @@ def test_long_conversation_keeps_budget_system_turn_and_single_loss(spark):
     assert any(w["repeated_turns"] == 3 for w in windows[1:]) and windows[0]["repeated_turns"] == 0
 
 
+def test_many_turns_without_a_number_keep_one_order(spark):
+    turns = [(1, None, "user", f"{i:05} word") for i in range(2990)] + [(1, i, "assistant", f"answer {i}") for i in range(10)]
+    found, loss, windows = _read(spark, turns, budget=16, history_turns=0, history_tokens=0)[1]
+    assert found == [(r, t) for _, _, r, t in turns] and "".join(loss) == "".join(f"answer {i}" for i in range(10))
+    assert len({tuple(w["window"]) for w in windows}) == len(windows) > 600
+
+
 def test_empty_table(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).select(F.count("*")).first()[0] == 0
