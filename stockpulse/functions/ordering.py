@@ -47,6 +47,34 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position", ki
     )
 
 
+def with_total_before(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows that come before each row in a total order.
+
+    As in ``with_position``, a distributed sort divides the rows into ranges;
+    each range adds up its own rows and starts from the sum of those before it.
+    """
+    shared_work_dir(df.sparkSession)
+    part, row_id = "_sum_part", "_sum_row_id"
+    ordered = (
+        df.orderBy(*order)
+        .withColumn(part, F.spark_partition_id())
+        .withColumn(row_id, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    before = (Window.unboundedPreceding, -1)
+    # one row per range
+    starts = ordered.groupBy(part).agg(F.sum(value).alias("_sum")).select(
+        part, F.sum("_sum").over(Window.orderBy(part).rowsBetween(*before)).alias("_start")
+    )
+    local = F.sum(value).over(Window.partitionBy(part).orderBy(row_id).rowsBetween(*before))
+    return (
+        ordered.withColumn("_local", local)
+        .join(F.broadcast(starts), part)
+        .withColumn(name, F.coalesce("_start", F.lit(0)) + F.coalesce("_local", F.lit(0)))
+        .drop(part, row_id, "_local", "_start")
+    )
+
+
 def running_count_within(df: DataFrame, group: str, order_col: str, name: str) -> DataFrame:
     """1-based count of rows up to and including each row within its group.
 

@@ -8,6 +8,7 @@ percentile, a count - compute that scalar with one small aggregate).
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from stockpulse.operators import forecast as fc
 from stockpulse.operators import history as hist
 from stockpulse.operators import inventory as inv
 from stockpulse.operators import margins as mg
+from stockpulse.operators import purchasing as buy
 from stockpulse.operators import revenue as rv
+from stockpulse.operators import segments as seg
 from stockpulse.operators.ledger import clean_sales_ledger, dataset_summary, reference_date
 from stockpulse.operators.series import mtd_revenue_series, sku_daily_series
 from stockpulse.operators.outlook import DAYS_READ, demand_outlook
@@ -206,6 +209,12 @@ def reorder_report_job(spark: SparkSession, data_dir: str, today: date | None =
     return inv.reorder_report(c.products, c.latest, c.tables.stored_forecasts, today or c.ref, c.cfg)
 
 
+def budget_orders_job(spark: SparkSession, data_dir: str, budget: Decimal | float | None = None) -> DataFrame:
+    """What to buy of each profitable shortage with a limited budget (default: half of what all of them cost)."""
+    c = _ctx(spark, data_dir)
+    return buy.budget_orders(buy.profitable_shortages(c.position, c.products), budget)
+
+
 # -- revenue and margin --------------------------------------------------------
 
 def _target(c: ShopAnalysis) -> float:
@@ -286,6 +295,13 @@ def revenue_check_history_job(spark: SparkSession, data_dir: str, cfg: RiskConfi
     return rv.revenue_check_history(c.clean(), _first_sale_date(c), c.ref, cfg)
 
 
+def revenue_drop_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broadest combinations of category, supplier and channel that lost sharply, month by month."""
+    c = _ctx(spark, data_dir)
+    shared_work_dir(spark)
+    return seg.revenue_drop_segments(seg.segment_totals(c.clean(), c.products, c.ref).checkpoint())
+
+
 def category_margin_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross margin of every category month by month, and its part in the shop's drop."""
     c = _ctx(spark, data_dir)
