@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,33 @@ from pyspark.sql import functions as F
 from stockpulse.operators.inventory import exceeds_threshold
 
 
+VELOCITY_COLUMNS = ["sku", "day", "expected", "actual", "z", "anomaly_type"]
+
+
+def beyond_threshold(sums: DataFrame, threshold: float, window: int) -> DataFrame:
+    """The rows whose ``actual`` lies too far from the mean of the ``window`` days before, with z and its direction.
+
+    ``base_sum`` and ``base_sq`` are the sum and sum of squares over those days.
+    """
+    b = F.coalesce("base_sum", F.lit(0)).cast("decimal(38,0)")
+    q = F.coalesce("base_sq", F.lit(0)).cast("decimal(38,0)")
+    a = F.coalesce("actual", F.lit(0)).cast("long")
+    scored = sums.withColumns({
+        "expected": b.cast("double") / window,
+        "actual": a,
+        "_spread": q * window - b * b,
+        "_dev": a.cast("decimal(38,0)") * window - b,
+    }).withColumn(
+        "z",
+        F.when(F.col("_spread") <= 0, F.lit(0.0)).otherwise(
+            F.col("_dev").cast("double") / F.sqrt(F.col("_spread").cast("double"))
+        ),
+    )
+    return scored.filter(exceeds_threshold(F.col("_dev"), F.col("_spread"), threshold)).withColumn(
+        "anomaly_type", F.when(F.col("z") > 0, "SPIKE").otherwise("DROP")
+    )
+
+
 def velocity_alert_history(skus: DataFrame, daily: DataFrame, first_day, ref, threshold: float = 2.5,
                            window: int = 31) -> DataFrame:
     """Every (sku, day) from ``first_day + window`` to ``ref`` whose sales break the z threshold.
@@ -34,25 +62,55 @@ def velocity_alert_history(skus: DataFrame, daily: DataFrame, first_day, ref, th
         F.sum("actual").over(baseline).alias("base_sum"),
         F.sum(F.col("actual") * F.col("actual")).over(baseline).alias("base_sq"),
     ).filter(F.col("day").between(F.date_add(F.lit(first_day), window), F.lit(ref)))
-    b = F.coalesce("base_sum", F.lit(0)).cast("decimal(38,0)")
-    q = F.coalesce("base_sq", F.lit(0)).cast("decimal(38,0)")
-    a = F.coalesce("actual", F.lit(0)).cast("long")
-    scored = sums.select(
-        "sku",
-        "day",
-        (b.cast("double") / window).alias("expected"),
-        a.alias("actual"),
-        (q * window - b * b).alias("_spread"),
-        (a.cast("decimal(38,0)") * window - b).alias("_dev"),
-    ).withColumn(
-        "z",
-        F.when(F.col("_spread") <= 0, F.lit(0.0)).otherwise(
-            F.col("_dev").cast("double") / F.sqrt(F.col("_spread").cast("double"))
-        ),
+    return beyond_threshold(sums, threshold, window).select(*VELOCITY_COLUMNS)
+
+
+def velocity_alerts_as_known(skus: DataFrame, landed: DataFrame, start: date, end: date, threshold: float = 2.5,
+                             window: int = 31) -> DataFrame:
+    """The velocity rule for every day from ``start`` to ``end``, from what had landed when each day ended.
+
+    ``landed`` holds units per (sku, sale_date, landed_on).  A sale that lands
+    late is missing on its own day and counts in the baselines of the days from
+    its landing on.  Each landing changes a SKU's baseline twice, when it
+    starts to count and ``window`` days after its sale, so running sums of the
+    changes give the baseline of every day without copying sales to the days
+    they count for.
+    """
+    known = F.greatest("landed_on", "sale_date")
+    landings = (
+        landed.filter(F.col("sale_date").between(F.date_sub(F.lit(start), window), F.lit(end)))
+        .filter((F.col("landed_on") <= F.lit(end)) & (F.date_diff(known, "sale_date") <= window))
+        .join(skus.select("sku"), "sku", "left_semi")
+        .groupBy("sku", "sale_date", known.alias("known"))
+        .agg(F.sum("units").cast("long").alias("units"))
     )
-    return scored.filter(exceeds_threshold(F.col("_dev"), F.col("_spread"), threshold)).select(
-        "sku", "day", "expected", "actual", "z", F.when(F.col("z") > 0, "SPIKE").otherwise("DROP").alias("anomaly_type")
+    after = F.sum("units").over(Window.partitionBy("sku", "sale_date").orderBy("known"))
+    landings = landings.withColumn("_after", after).withColumn(
+        "_squares", F.col("_after") * F.col("_after") - (F.col("_after") - F.col("units")) * (F.col("_after") - F.col("units"))
     )
+    zero = F.lit(0).cast("long")
+    on_time = F.when(F.col("known") == F.col("sale_date"), F.col("units")).otherwise(zero)
+
+    def change(day, total, squares, actual):
+        return F.struct(day.alias("day"), total.alias("total"), squares.alias("squares"), actual.alias("actual"))
+
+    changes = landings.select("sku", F.inline(F.array(
+        change(F.col("sale_date"), zero, zero, on_time),
+        change(F.greatest(F.col("known"), F.date_add("sale_date", 1)), F.col("units"), F.col("_squares"), zero),
+        change(F.date_add("sale_date", window + 1), -F.col("units"), -F.col("_squares"), zero),
+    ))).groupBy("sku", "day").agg(*[F.sum(c).alias(c) for c in ("total", "squares", "actual")])
+    in_order = Window.partitionBy("sku").orderBy("day")
+    # nothing changes until the next row's day; a day with sales is followed by a change on the next
+    steady = changes.select(
+        "sku",
+        F.greatest("day", F.lit(start)).alias("_from"),
+        F.least(F.date_sub(F.lead("day").over(in_order), 1), F.lit(end)).alias("_to"),
+        "actual",
+        F.sum("total").over(in_order).alias("base_sum"),
+        F.sum("squares").over(in_order).alias("base_sq"),
+    ).filter(F.col("_from") <= F.col("_to"))
+    return beyond_threshold(steady, threshold, window).withColumn(
+        "day", F.explode(F.sequence("_from", "_to"))).select(*VELOCITY_COLUMNS)
 
 
 def alert_accuracy(alerts: DataFrame, snapshots: DataFrame, daily: DataFrame, ref,

@@ -21,7 +21,7 @@ from stockpulse.streaming.sink import ChangeLog
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     # large keyed state (every transaction id ever seen) belongs on disk, not on the heap
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
@@ -29,7 +29,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def _stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -53,9 +53,9 @@ def daily_units_stream(spark: SparkSession, landing: str, schema: T.StructType,
     row landing weeks after its sale updates that old day.  Returns the
     current aggregate after the landed files are processed.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     log = ChangeLog(store, "daily_units_changes")
-    rows = _stream(spark, landing, schema, files_per_batch).select(
+    rows = file_stream(spark, landing, schema, files_per_batch).select(
         "transaction_id", "sku", "sale_date", "quantity", "total_amount"
     )
     agg = rows.dropDuplicates(["transaction_id"]).groupBy("sku", "sale_date").agg(
@@ -77,9 +77,9 @@ def latest_inventory_stream(spark: SparkSession, landing: str, schema: T.StructT
     The state holds the greatest (snapshot_date, stock) per SKU, so a
     snapshot that arrives after a newer-dated one never replaces it.
     """
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     log = ChangeLog(store, "latest_inventory_changes")
-    rows = _stream(spark, landing, schema, files_per_batch)
+    rows = file_stream(spark, landing, schema, files_per_batch)
     agg = rows.groupBy("sku").agg(F.max(F.struct("snapshot_date", "current_stock")).alias("_s")).select(
         "sku", F.col("_s.current_stock").alias("current_stock"), F.col("_s.snapshot_date").alias("snapshot_date")
     )
@@ -127,7 +127,7 @@ def sale_uploads_stream(spark: SparkSession, landing: str, schema: T.StructType,
             note="stream batch",
         )
 
-    rows = _stream(spark, landing, schema, files_per_batch)
+    rows = file_stream(spark, landing, schema, files_per_batch)
     run_until_caught_up(rows.writeStream.foreachBatch(process), checkpoint)
     out = appends.all_rows()
     if out is None:
