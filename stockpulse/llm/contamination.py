@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from stockpulse.llm.batches import plain_words, with_computed
 from stockpulse.llm.fm_index import FMIndex
+from stockpulse.session import shared_work_dir
 
 WINDOW_WORDS = 10
 SHARD_WORDS = 2_000_000  # indexed words per training shard, unless one document has more
@@ -128,7 +129,8 @@ def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     ``found_items`` are the ids, as strings in binary order, of items with a
     window in the document.  Null texts have no words; items without words are
     never found.  Items are searched for in blocks of bounded size, one pass
-    each, so a large benchmark takes more passes and not more memory.
+    each and written before the next, so a large benchmark takes more passes
+    and not more memory.
     """
     chars = items.agg(F.coalesce(F.sum(F.length(item_text)), F.lit(0))).first()[0]
     blocks = chars // ITEM_BLOCK_CHARS + 1
@@ -141,6 +143,9 @@ def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
         inputs = [text] if block == 0 else [text, "hit_words", "found_items"]
         through = kept if block == blocks - 1 else list(dict.fromkeys([*kept, text]))
         docs = with_computed(docs, inputs, _finder(phrases), _FIELDS, through)
+        if block < blocks - 1:
+            shared_work_dir(docs.sparkSession)
+            docs = docs.checkpoint()
     return docs
 
 

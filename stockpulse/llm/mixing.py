@@ -4,7 +4,9 @@ A source's target says how many copies of each of its documents the mix
 expects, for example 0.4 or 1.7.  The running sum of these expected copies,
 plus one random offset per source, crosses a whole number once for each copy to
 emit.  Documents are taken in order of size, so short and long ones are drawn
-evenly and the words taken come close to the target.
+evenly.  What the few longest documents of a source give too much or too little
+changes the expected copies of the others, so that the words taken come close
+to the target in small sources too.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ SEED = 20_240
 _PARTS = 16  # of each size class, so that equal documents of one source are ranked by several tasks
 _DOCS_PER_PART = 500_000  # one more part for so many documents
 _OFFSET_STEPS = 1 << 20
+_LONG_PART = 32  # a document is long if it holds more than this part of its source's words
 
 
 def word_count(text: str | Column) -> Column:
@@ -58,6 +61,30 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     ).select("no_source", "source_key", "source_size", "target")
 
 
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(size + 1) * 8).cast("int")
+
+
+def _crossed(start: Column, docs: Column) -> Column:
+    """Copies that ``docs`` documents after the first ``start`` of their source get."""
+    return F.floor((start + docs) * F.col("rate") + F.col("offset")) - F.floor(start * F.col("rate") + F.col("offset"))
+
+
+def _evened_rate(max_copies: float) -> Column:
+    """Expected copies for each part of a source, so that short documents make up for the long ones.
+
+    Long documents keep the source's rate.  A part's documents have nearly
+    equal sizes, so its copies tell how many words it gives.
+    """
+    source = Window.partitionBy("no_source", "source_key")
+    is_long = F.col("size_class") > _size_class(F.col("source_size") / _LONG_PART)
+    given = _crossed(F.col("start"), F.col("docs")) * F.col("words") / F.col("docs")
+    left = F.col("target") - F.sum(F.when(is_long, given).otherwise(0.0)).over(source)
+    short_words = F.sum(F.when(is_long, 0).otherwise(F.col("words"))).over(source)
+    evened = F.least(F.greatest(F.try_divide(left, short_words), F.lit(0.0)), F.lit(float(max_copies)))
+    return F.when(is_long, F.col("rate")).otherwise(F.coalesce(evened, F.col("rate")))
+
+
 def plan_copies(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: str = "source",
                 weights: Sequence[float] = WEIGHTS, share: float = SHARE, max_copies: float = MAX_COPIES,
                 seed: int = SEED) -> DataFrame:
@@ -74,7 +101,7 @@ def plan_copies(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: s
         F.coalesce(source, F.lit("")).alias("source_key"),
         F.xxhash64(doc_id, F.lit(seed)).alias("draw"),
     )
-    packed = packed.withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))
+    packed = packed.withColumn("size_class", _size_class(F.col("size")))
     parts_of_class = _PARTS + docs.count() // _DOCS_PER_PART
     packed = packed.withColumn("salt", F.pmod("draw", F.lit(parts_of_class)).cast("int"))
     part = ["no_source", "source_key", "size_class", "salt"]
@@ -95,13 +122,13 @@ def plan_copies(docs: DataFrame, size: Column, doc_id: str = "doc_id", source: s
     )
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64("no_source", "source_key", F.lit(seed)), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS
-    starts = starts.select(*part, "start", "source_size", "target", rate.alias("rate"), offset.alias("offset"))
+    starts = starts.withColumns({"rate": rate, "offset": offset})
+    starts = starts.select(*part, "start", "source_size", "target", _evened_rate(max_copies).alias("rate"), "offset")
 
     rank = F.row_number().over(Window.partitionBy(*part).orderBy("size", "draw"))
     ranked = packed.withColumn("rank", rank).join(starts, part)
-    reached = F.floor((F.col("start") + F.col("rank")) * F.col("rate") + F.col("offset"))
-    passed = F.floor((F.col("start") + F.col("rank") - 1) * F.col("rate") + F.col("offset"))
-    return ranked.select("row", "size", "source_size", "target", (reached - passed).alias("copies"))
+    copies = _crossed(F.col("start") + F.col("rank") - 1, F.lit(1))
+    return ranked.select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source", **options) -> DataFrame:

@@ -52,6 +52,17 @@ def test_mix_takes_about_the_target_and_never_more_than_two_copies(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_small_sources_with_a_few_long_documents_meet_their_targets(spark):
+    # sizes grow by a sixth from one document to the next, so the longest holds a seventh of its source
+    rows = [(100 * n + i, "w " * int(1.17**i), f"source {n:02}") for n in range(20) for i in range(40)]
+    taken, target = defaultdict(int), {}
+    for r in plan_copies(_docs(spark, rows), word_count("text")).collect():
+        assert r["copies"] in (0, 1, 2)
+        taken[r["row"]["source"]] += r["size"] * r["copies"]
+        target[r["row"]["source"]] = r["target"]
+    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in target)
+
+
 def test_shards_are_even_with_a_large_group_of_copies(spark):
     rows = [(i, "copy " * 20, "s") for i in range(2000)] + [(i, "x" * (i % 300), None) for i in range(2000, 6000)]
     rows += [(None, None, None)]
