@@ -95,8 +95,8 @@ def _revenue(df: DataFrame) -> DataFrame:
         F.when(F.size("weak_categories") > 0, F.array_join("weak_categories", " and ")).otherwise(
             F.lit("the weakest categories")
         ),
-        F.when(F.size("promotion_skus") > 0, F.array_join("promotion_skus", ", ")).otherwise(F.lit("top sellers")),
-        F.when(F.size("slow_skus") > 0, F.array_join("slow_skus", ", ")).otherwise(F.lit("slow sellers")),
+        F.when(F.size("promotion_products") > 0, F.array_join("promotion_products", ", ")).otherwise(F.lit("top sellers")),
+        F.when(F.size("slow_products") > 0, F.array_join("slow_products", ", ")).otherwise(F.lit("slow sellers")),
     )
     return df.select(
         "alert_type", "severity", "sku", F.col("estimated_impact").alias("_impact"), F.col("urgency_days").alias("_urgency"),

@@ -164,6 +164,25 @@ def revenue_alert(projection: DataFrame, weak: DataFrame, promo: DataFrame, slow
     )
 
 
+def with_advised_products(alert: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``promotion_products`` and ``slow_products``: the alert's SKUs, each as 'name (sku)'.
+
+    A SKU that the catalogue lacks stands by itself.
+    """
+    advised = alert.select(F.explode(F.array_distinct(F.concat("promotion_skus", "slow_skus"))).alias("sku"))
+    label = F.concat("name", F.lit(" ("), "sku", F.lit(")"))
+    labels = (
+        products.select("sku", "name").join(F.broadcast(advised), "sku")  # at most six SKUs
+        .dropDuplicates(["sku"])
+        .agg(F.map_from_entries(F.collect_list(F.struct("sku", label.alias("label")))).alias("_labels"))
+    )
+    both = combine_one_row(alert, labels).filter(F.col("alert_type").isNotNull())
+    return both.withColumns({
+        f"{kind}_products": F.transform(f"{kind}_skus", lambda sku: F.coalesce(F.try_element_at("_labels", sku), sku))
+        for kind in ("promotion", "slow")
+    }).drop("_labels")
+
+
 def pace_by_sku(daily: DataFrame, products: DataFrame, ref: date) -> DataFrame:
     """Revenue of every catalogue SKU this month to date and on the same days of the month before."""
     first, last = previous_month(ref)

@@ -319,7 +319,7 @@ def fresh_alerts(c: ShopAnalysis, run_ts: datetime) -> DataFrame:
         inv.proactive_reorder_alert(pos),
         inv.dead_stock_alerts(pos, c.threshold["threshold"], c.cfg),
         inv.velocity_alerts(pos, c.cfg),
-        revenue_alert_frame(c),
+        rv.with_advised_products(revenue_alert_frame(c), c.products),
         margin_alert_frame(c),
         run_ts,
     )
@@ -327,7 +327,7 @@ def fresh_alerts(c: ShopAnalysis, run_ts: datetime) -> DataFrame:
 
 def assemble_alerts_job(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:
     """All six kinds of fresh alert of one run in the stored alert schema."""
-    c = _ctx(spark, data_dir)
+    c = _ctx(spark, data_dir, materialize=True)
     return fresh_alerts(c, run_ts or c.default_run_ts())
 
 

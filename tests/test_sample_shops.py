@@ -136,3 +136,13 @@ def test_a_maintained_daily_aggregate_gives_the_same_run(spark, data_root):
     index = refresh_last_sale_index(spark, d, TableStore(spark, tempfile.mkdtemp()))
     from_index = P.run_analysis(spark, d, run_ts, store=TableStore(spark, tempfile.mkdtemp()), last_sales=index)
     assert sorted(map(tuple, from_ledger.collect())) == sorted(map(tuple, from_index.collect()))
+
+
+def test_revenue_advice_names_products(spark):
+    # made-up shop with two categories that sells far below its target
+    goods = [product("A1", "Tea", 1, 2, name="Green tea"), product("B1", "Jam", 1, 2, name="Plum jam")]
+    sales = [sale("T1", "A1", 3, 2, date(2025, 3, 14)), sale("T2", "B1", 9, 2, date(2025, 3, 15)),
+             sale("T3", "stray", 1, 1, date(2025, 3, 15))]
+    alerts = J.assemble_alerts_job(spark, write_shop(spark, product_catalog=goods, sales_ledger=sales))
+    [action] = [r.recommended_action for r in alerts.collect() if r.alert_type == "REVENUE_PROJECTION"]
+    assert "promote Green tea (A1), Plum jam (B1); review stray, Green tea (A1), Plum jam (B1)." in action
