@@ -118,6 +118,21 @@ def test_resumable_ingest_restarts_without_loss_or_repeats(spark, upload_shop):
     assert again.count() == done.count()
 
 
+def test_many_uploads_take_a_bounded_number_of_commits(spark, monkeypatch):
+    # made-up uploads, each repeating the last id of the one before
+    monkeypatch.setattr(I, "MOST_BATCHES", 3)
+    uploads = [(n, "sales", "s.csv", datetime(2025, 1, 1, 0, n), []) for n in range(12)]
+    rows = [(n, i, f"T{n + i}", "A", str(n + 1), "2", "", "2025-01-02", "") for n in range(12) for i in (0, 1)]
+    shop = write_shop(spark, upload_files=uploads, sale_rows=rows, sales_ledger=[sale("T5", "A", 1, 1, date(2025, 1, 1))])
+    store = TableStore(spark, tempfile.mkdtemp())
+    I.ingest_sales_resumable(spark, shop, store=store, batch_size=1, stop_after_batches=1)
+    done = I.ingest_sales_resumable(spark, shop, store=store, batch_size=1)
+    assert store.covered("ledger_appends") == set(range(12))
+    assert len(store.committed_marks("ledger_appends")) == 4
+    first = {f"T{n}": max(n - 1, 0) for n in range(13) if n != 5}
+    assert sorted((r["transaction_id"], r["upload_id"]) for r in done.collect()) == sorted(first.items())
+
+
 def test_replace_keeps_only_the_last_product_upload(spark, upload_shop):
     store = TableStore(spark, tempfile.mkdtemp())
     rows = {r["sku"]: r for r in I.replace_dataset_job(spark, upload_shop, store=store).collect()}
