@@ -204,3 +204,10 @@ def test_csv_round_trip(spark):
     assert sorted((r["x"], r["y"], r["z"]) for r in scanned) == sorted(
         (x.strip(), "" if y is None else y.strip(), z) for x, y, z in rows)
     assert all(r["missing"] is None for r in scanned)
+
+
+def test_each_csv_file_is_written_by_a_task_of_its_own(spark):
+    folder = tempfile.mkdtemp() + "/t"
+    write_csv_table(spark.range(200), ["id"], folder, files=12)
+    written = glob.glob(f"{folder}/_part=*/part-*.txt")
+    assert len(written) == len({path.rsplit("/", 1)[1].split("-")[1] for path in written}) == 12
