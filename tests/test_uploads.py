@@ -3,12 +3,15 @@
 import csv
 import glob
 import tempfile
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.functions.frames import spread_rows
+from stockpulse.operators import ingest as ig
 from stockpulse.plans import export_jobs as X
 from stockpulse.plans import ingest_jobs as I
 from stockpulse.sources.csv_files import scan_csv_files, write_csv_table
@@ -211,3 +214,21 @@ def test_each_csv_file_is_written_by_a_task_of_its_own(spark):
     write_csv_table(spark.range(200), ["id"], folder, files=12)
     written = glob.glob(f"{folder}/_part=*/part-*.txt")
     assert len(written) == len({path.rsplit("/", 1)[1].split("-")[1] for path in written}) == 12
+
+
+def test_no_task_holds_many_ids_of_a_large_ledger(spark):
+    # made-up ids; one of them very often
+    ledger = spark.createDataFrame([(f"T{i}",) for i in range(2000)] + [("HOT",)] * 500, "transaction_id string")
+    ids = spark.createDataFrame([(f"T{i}",) for i in range(0, 4000, 2)] + [("HOT",)], "transaction_id string")
+    found = ig.ids_already_stored(ledger, ids, broadcast_limit=10, ids_per_task=100).withColumn("task", F.spark_partition_id())
+    rows = found.collect()
+    assert sorted(r["transaction_id"] for r in rows) == sorted(["HOT", *(f"T{i}" for i in range(0, 2000, 2))])
+    assert max(Counter(r["task"] for r in rows).values()) <= 100
+
+
+def test_large_tables_are_dealt_out_in_small_parts(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * cores).coalesce(1)
+    assert spread_rows(rows, ["id"], rows_per_task=100).rdd.getNumPartitions() == 1
+    parts = spread_rows(rows, ["id"], rows_per_task=20)
+    assert max(parts.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 60 and parts.count() == 100 * cores
