@@ -18,7 +18,15 @@ def beyond_threshold(sums: DataFrame, threshold: float, window: int) -> DataFram
     """The rows whose ``actual`` lies too far from the mean of the ``window`` days before, with z and its direction.
 
     ``base_sum`` and ``base_sq`` are the sum and sum of squares over those days.
+    Most rows are far from the threshold: floating point numbers, with room for
+    their errors, rule them out, and exact decimals decide on the others.
     """
+    total, squares, units = (F.coalesce(c, F.lit(0)).cast("double") for c in ("base_sum", "base_sq", "actual"))
+    deviation, room = units * window - total, 1e-9
+    near = deviation * deviation + room * (units * units * window * window + total * total) > threshold * threshold * (
+        squares * window * (1 - room) - total * total
+    )
+    sums = sums.filter((squares > 0) & near)
     b = F.coalesce("base_sum", F.lit(0)).cast("decimal(38,0)")
     q = F.coalesce("base_sq", F.lit(0)).cast("decimal(38,0)")
     a = F.coalesce("actual", F.lit(0)).cast("long")
@@ -81,11 +89,13 @@ def velocity_alerts_as_known(skus: DataFrame, landed: DataFrame, start: date, en
         landed.filter(F.col("sale_date").between(F.date_sub(F.lit(start), window), F.lit(end)))
         .filter((F.col("landed_on") <= F.lit(end)) & (F.date_diff(known, "sale_date") <= window))
         .join(skus.select("sku"), "sku", "left_semi")
+        .repartition("sku")  # once for all steps below; a SKU has few rows, as sales are summed
         .groupBy("sku", "sale_date", known.alias("known"))
         .agg(F.sum("units").cast("long").alias("units"))
     )
-    after = F.sum("units").over(Window.partitionBy("sku", "sale_date").orderBy("known"))
-    landings = landings.withColumn("_after", after).withColumn(
+    after = F.sum("units").over(Window.partitionBy("_hash", "sku", "sale_date").orderBy("known"))
+    # SKUs often begin alike, and their hashes sort faster
+    landings = landings.withColumn("_hash", F.xxhash64("sku")).withColumn("_after", after).withColumn(
         "_squares", F.col("_after") * F.col("_after") - (F.col("_after") - F.col("units")) * (F.col("_after") - F.col("units"))
     )
     zero = F.lit(0).cast("long")
@@ -94,12 +104,12 @@ def velocity_alerts_as_known(skus: DataFrame, landed: DataFrame, start: date, en
     def change(day, total, squares, actual):
         return F.struct(day.alias("day"), total.alias("total"), squares.alias("squares"), actual.alias("actual"))
 
-    changes = landings.select("sku", F.inline(F.array(
+    changes = landings.select("_hash", "sku", F.inline(F.array(
         change(F.col("sale_date"), zero, zero, on_time),
         change(F.greatest(F.col("known"), F.date_add("sale_date", 1)), F.col("units"), F.col("_squares"), zero),
         change(F.date_add("sale_date", window + 1), -F.col("units"), -F.col("_squares"), zero),
-    ))).groupBy("sku", "day").agg(*[F.sum(c).alias(c) for c in ("total", "squares", "actual")])
-    in_order = Window.partitionBy("sku").orderBy("day")
+    ))).groupBy("_hash", "sku", "day").agg(*[F.sum(c).alias(c) for c in ("total", "squares", "actual")])
+    in_order = Window.partitionBy("_hash", "sku").orderBy("day")
     # nothing changes until the next row's day; a day with sales is followed by a change on the next
     steady = changes.select(
         "sku",

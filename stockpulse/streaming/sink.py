@@ -25,11 +25,17 @@ class ChangeLog:
         self.table = table
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(batch_id)
-        if self.store.is_committed(self.table, key):
-            return
-        self.store.publish({self.table: batch.withColumn("_batch", F.lit(batch_id).cast("long"))}, key,
-                           note="stream batch")
+        if not self.has(batch_id):
+            self.append(batch, batch_id)
+
+    def has(self, batch_id: int) -> bool:
+        return self.store.is_committed(self.table, batch_key(batch_id))
+
+    def append(self, batch: DataFrame, batch_id: int, covers: list[int] | None = None,
+               written: list[tuple[str, str, str]] | None = None) -> None:
+        """Publish a batch that the log does not have yet, with attempts ``written`` before."""
+        self.store.publish({self.table: batch.withColumn("_batch", F.lit(batch_id).cast("long"))}, batch_key(batch_id),
+                           "stream batch", covers, written)
 
     def current(self, keys: list[str], columns: list[str]) -> DataFrame | None:
         """The newest committed row per key."""

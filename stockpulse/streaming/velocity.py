@@ -11,12 +11,14 @@ from pyspark.sql import types as T
 from stockpulse.functions.dates import utc_date
 from stockpulse.operators.history import velocity_alerts_as_known
 from stockpulse.sources.store import TableStore
-from stockpulse.streaming.jobs import file_stream, run_until_caught_up, use_rocksdb
+from stockpulse.streaming.jobs import file_stream, run_until_caught_up
+from stockpulse.streaming.seen import Fresh, SeenTransactions
 from stockpulse.streaming.sink import batch_key
 
 ALERTS = "live_velocity_alerts"
 RECENT = "recent_daily_units"  # what days still to be judged need, as of the last day that was closed
 LANDED = "landed_daily_units"  # what has landed since
+SEEN = "velocity_transactions"
 CLOCK = "velocity_clock"
 ALERT_SCHEMA = "sku string, day date, expected double, actual bigint, z double, anomaly_type string"
 WINDOW = 31
@@ -33,13 +35,15 @@ def velocity_alerts_stream(spark: SparkSession, landing: str, schema: T.StructTy
     after their day was judged count in later baselines and never change an
     alert.  The first ``WINDOW`` days have no full baseline and are not judged.
 
-    Alerts, recent sales and the last judged day are published together under
-    the batch's id, so a restart neither loses nor repeats an alert.  Closing a
-    day rewrites the recent sales; other batches only add what has landed.
+    Alerts, recent sales, the ids taken and the last judged day are published
+    together under the batch's id, so a restart neither loses nor repeats an
+    alert.  Closing a day rewrites the recent sales; other batches only add what
+    has landed.
     """
-    use_rocksdb(spark)
+    seen = SeenTransactions(store, SEEN)
 
-    def advance(key: str, fresh: DataFrame | None, landings: tuple[date, date] | None, closed: date) -> None:
+    def advance(key: str, fresh: DataFrame | None, landings: tuple[date, date] | None, closed: date,
+                taken: Fresh | None = None) -> None:
         clock = store.latest(CLOCK)
         first, judged = clock.first() if clock is not None else (landings[0], landings[0] + timedelta(days=WINDOW - 1))
         closed = min(closed, through)
@@ -59,24 +63,25 @@ def velocity_alerts_stream(spark: SparkSession, landing: str, schema: T.StructTy
         elif fresh is not None:
             tables[LANDED] = fresh
         tables[CLOCK] = spark.createDataFrame([(first, judged)], "first_day date, judged_through date").coalesce(1)
-        store.publish(tables, key, note="velocity stream")
+        store.publish(tables, key, "velocity stream", *((taken.days, [taken.written]) if taken else ()))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)
         if store.is_committed(CLOCK, key):
             return
+        taken = seen.fresh(batch, key)
         # summed per day before anything else, so a best-seller is no larger than any other SKU
-        fresh = batch.groupBy("sku", "sale_date", utc_date(F.col("created_at")).alias("landed_on")).agg(
+        fresh = taken.rows.groupBy("sku", "sale_date", utc_date(F.col("created_at")).alias("landed_on")).agg(
             F.sum("quantity").cast("long").alias("units")
         ).checkpoint(eager=True)
         first, last = fresh.agg(F.min("landed_on"), F.max("landed_on")).first()
         if first is not None:
-            advance(key, fresh, (first, last), last - timedelta(days=1))
+            advance(key, fresh, (first, last), last - timedelta(days=1), taken)
 
     rows = file_stream(spark, landing, schema, files_per_batch).select(
         "transaction_id", "sku", "sale_date", "quantity", "created_at"
     )
-    run_until_caught_up(rows.dropDuplicates(["transaction_id"]).writeStream.foreachBatch(process), checkpoint)
+    run_until_caught_up(rows.writeStream.foreachBatch(process), checkpoint)
     clock = store.latest(CLOCK)
     if clock is not None and clock.first()["judged_through"] < through:
         advance(f"closed-{through}", None, None, through)
