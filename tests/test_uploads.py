@@ -216,6 +216,22 @@ def test_each_csv_file_is_written_by_a_task_of_its_own(spark):
     assert len(written) == len({path.rsplit("/", 1)[1].split("-")[1] for path in written}) == 12
 
 
+def test_written_csv_lines_come_from_the_files_unless_that_would_change_them(spark):
+    def written(rows):
+        folder = tempfile.mkdtemp() + "/t"
+        lines = write_csv_table(spark.createDataFrame(rows, "x string, y string"), ["x", "y"], folder, files=2)
+        assert sorted(r["_part"] for r in lines.filter("is_header").collect()) == [0, 1]
+        return bool(lines.inputFiles()), sorted(r["line"] for r in lines.filter("not is_header").collect())
+
+    # made-up awkward values: bare CR, padding, separators, quotes, null, unicode, and a row that comes twice
+    plain = [("cr\r", " pad "), ("a,b", 'say "hi"'), (None, None), ("ünï", "\r"), ("ünï", "\r")]
+    lines = sorted(['"cr\r", pad ', '"a,b","say ""hi"""', ",", 'ünï,"\r"', 'ünï,"\r"'])
+    assert written(plain) == (True, lines)
+    assert written([*plain, ("lf\n", "z")]) == (False, sorted([*lines, '"lf\n",z']))
+    assert written([*plain, ("x", "y")]) == (False, sorted([*lines, "x,y"]))
+    assert written([]) == (True, [])
+
+
 def test_no_task_holds_many_ids_of_a_large_ledger(spark):
     # made-up ids; one of them very often
     ledger = spark.createDataFrame([(f"T{i}",) for i in range(2000)] + [("HOT",)] * 500, "transaction_id string")
