@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,10 +71,11 @@ def velocity_alerts_stream(spark: SparkSession, landing: str, schema: T.StructTy
             return
         taken = seen.fresh(batch, key)
         # summed per day before anything else, so a best-seller is no larger than any other SKU
+        noted = Observation()
         fresh = taken.rows.groupBy("sku", "sale_date", utc_date(F.col("created_at")).alias("landed_on")).agg(
             F.sum("quantity").cast("long").alias("units")
-        ).checkpoint(eager=True)
-        first, last = fresh.agg(F.min("landed_on"), F.max("landed_on")).first()
+        ).observe(noted, F.min("landed_on").alias("first"), F.max("landed_on").alias("last")).checkpoint(eager=True)
+        first, last = noted.get["first"], noted.get["last"]
         if first is not None:
             advance(key, fresh, (first, last), last - timedelta(days=1), taken)
 

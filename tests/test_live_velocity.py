@@ -65,3 +65,22 @@ def test_alerts_equal_the_rule_at_each_midnight_however_the_stream_is_stopped(sp
     assert len(found) == len(dict(found)) and dict(found) == expected_alerts(rows, skus, through)
     assert {r.anomaly_type for r in alerts.collect()} == {"SPIKE", "DROP"}
     assert run(through).count() == len(found)
+
+
+def test_sums_are_not_read_again_to_learn_when_sales_landed(spark, monkeypatch):
+    kind, asked = type(spark.range(0)), []
+    first = kind.first
+    monkeypatch.setattr(kind, "first", lambda frame: asked.append(frame.columns) or first(frame))
+    rows = made_up_sales()[:20]
+    untimed = ("NO TIME", *rows[0][1:7], None)  # made up: a sale without created_at
+    schema = spark.createDataFrame([], SCHEMAS["sales_ledger"]).schema
+    products = spark.createDataFrame([product("S0", "C", 1, 2)], SCHEMAS["product_catalog"])
+    root = tempfile.mkdtemp(prefix="stream-")
+    store = TableStore(spark, f"{root}/store")
+    for n, part in enumerate([rows, [*rows[5:9], untimed]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{root}/landing/{n}")
+        velocity_alerts_stream(spark, f"{root}/landing/*", schema, products, store, f"{root}/checkpoint", FIRST)
+    assert {tuple(columns) for columns in asked} == {("key", "attempt"), ("first_day", "judged_through")}
+    # copies and sales without a time move no clock
+    assert store.committed_marks("velocity_clock") == ["000000000000"]
+    assert store.latest("velocity_clock").first()["first_day"] == FIRST
